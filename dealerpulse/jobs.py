@@ -8,10 +8,43 @@ below the cluster's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from datetime import date, datetime, timezone
 
-from dealerpulse.operators import decline, rollups, segmentation, targets, turnover, yoy
-from dealerpulse.sources.tables import read_table
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dealerpulse import config
+from dealerpulse.operators import (
+    alerts,
+    benchmarks,
+    briefs,
+    decline,
+    profiles,
+    quality,
+    rollups,
+    segmentation,
+    summaries,
+    targets,
+    turnover,
+    visits,
+    yoy,
+)
+from dealerpulse.plans import briefs as plan_briefs
+from dealerpulse.plans import kpi_run
+from dealerpulse.plans.briefs import BriefInputs
+from dealerpulse.plans.kpi_run import KpiRun
+from dealerpulse.session import new_work_dir
+from dealerpulse.sources import csv_io, snapshots, tables, versioned
+from dealerpulse.sources.tables import SalesTables, load_sales_tables, read_table
+from dealerpulse.streaming import briefs as stream_briefs
+from dealerpulse.streaming import invoices as stream_invoices
+from dealerpulse.streaming import visits as stream_visits
+from dealerpulse.streaming.common import run_to_end
+
+# Fixed processing time of the default run, so re-runs give identical rows.
+PROCESSED_AT = datetime(2026, 9, 1, 7, 0, tzinfo=timezone.utc)
+PROFILE_COLUMNS = ("dealer_code", "run_date", "dealer_name", "kpi_sections")
 
 
 def _t(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -91,3 +124,329 @@ def dealer_month_activity_rollup(spark: SparkSession, source: str) -> DataFrame:
 def dealer_latest_attrs(spark: SparkSession, source: str) -> DataFrame:
     return rollups.dealer_latest_attrs(_t(spark, source, "invoice_lines"))
 
+
+
+# --- benchmark builders and brief inputs --------------------------------------------------------
+
+def _tables(spark: SparkSession, source: str) -> SalesTables:
+    return load_sales_tables(spark, source)
+
+
+def _run(spark: SparkSession, source: str, as_of: date = config.AS_OF) -> KpiRun:
+    return KpiRun(_tables(spark, source), as_of, config.SCOPE)
+
+
+def _brief_inputs(spark: SparkSession, source: str, run_date: str = config.RUN_DATE) -> BriefInputs:
+    return BriefInputs(_run(spark, source), run_date, _t(spark, source, "visit_changes"), _t(spark, source, "kpi_metadata"))
+
+
+def build_basket_gaps(spark: SparkSession, source: str) -> DataFrame:
+    return _run(spark, source).basket_gaps()
+
+
+def market_basket_opportunities(spark: SparkSession, source: str) -> DataFrame:
+    return _run(spark, source).section("market_basket_opportunities")
+
+
+def build_category_mix(spark: SparkSession, source: str) -> DataFrame:
+    return _run(spark, source).category_mix()
+
+
+def category_mix_benchmark(spark: SparkSession, source: str) -> DataFrame:
+    return _run(spark, source).section("category_mix_benchmark")
+
+
+def build_peer_benchmarks(spark: SparkSession, source: str) -> DataFrame:
+    t = _tables(spark, source)
+    segments = segmentation.abc_segmentation(t.monthly, t.dealers, config.AS_OF, None)
+    return benchmarks.build_peer_benchmarks(t.lines, t.categories, segments)
+
+
+def benchmark_by_category(spark: SparkSession, source: str) -> DataFrame:
+    return benchmarks.benchmark_by_category(build_peer_benchmarks(spark, source))
+
+
+def match_peer_benchmark(spark: SparkSession, source: str) -> DataFrame:
+    return _brief_inputs(spark, source).peers()
+
+
+def approx_peer_medians(spark: SparkSession, source: str) -> DataFrame:
+    return benchmarks.approx_peer_medians(_t(spark, source, "invoice_lines"), _t(spark, source, "categories"))
+
+
+def top_mix_gaps(spark: SparkSession, source: str) -> DataFrame:
+    return _brief_inputs(spark, source).mix_gaps()
+
+
+def top_cross_sell_gaps(spark: SparkSession, source: str) -> DataFrame:
+    return _brief_inputs(spark, source).cross_sell()
+
+
+def kpi_guidance(spark: SparkSession, source: str) -> DataFrame:
+    return briefs.kpi_guidance(_t(spark, source, "kpi_metadata"))
+
+
+def last_visit_digest(spark: SparkSession, source: str) -> DataFrame:
+    return _brief_inputs(spark, source).digest()
+
+
+def brief_context(spark: SparkSession, source: str) -> DataFrame:
+    return _brief_inputs(spark, source).context()
+
+
+def parse_brief_responses(spark: SparkSession, source: str) -> DataFrame:
+    return briefs.parse_brief_responses(_t(spark, source, "model_replies"))
+
+
+def stale_briefs(spark: SparkSession, source: str) -> DataFrame:
+    inputs = _brief_inputs(spark, source)
+    return briefs.stale_briefs(inputs.profiles(), _t(spark, source, "brief_store"), inputs.changes, config.RUN_DATE)
+
+
+# --- summaries, profiles and alerts -------------------------------------------------------------
+
+def summarize_abc(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.summarize_abc(abc_segmentation(spark, source))
+
+
+def summarize_mom(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.summarize_mom(mom_decline_long(spark, source))
+
+
+def summarize_yoy(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.summarize_yoy(yoy_comparison(spark, source), _t(spark, source, "categories"))
+
+
+def summarize_turnover(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.summarize_turnover(high_turnover_low_activity(spark, source))
+
+
+def summarize_revenue_yoy(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.summarize_revenue_yoy(revenue_yoy(spark, source))
+
+
+def summarize_customer_health(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.summarize_customer_health(comp_customer_count(spark, source))
+
+
+def summarize_customer_trend(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.summarize_customer_trend(customer_trend(spark, source))
+
+
+def summarize_vs_target(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.summarize_vs_target(sale_revenue_vs_target(spark, source))
+
+
+def summarize_category_mix(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.summarize_category_mix(build_category_mix(spark, source))
+
+
+def report_lines(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.report_lines(
+        summarize_abc(spark, source), summarize_mom(spark, source), summarize_yoy(spark, source),
+        sale_revenue_vs_target(spark, source),
+    )
+
+
+def combine_results(spark: SparkSession, source: str) -> DataFrame:
+    return kpi_run.combine_results(spark, _run(spark, source).sections(), [], PROCESSED_AT)
+
+
+def index_by_dealer(spark: SparkSession, source: str) -> DataFrame:
+    return profiles.index_by_dealer(
+        customer_trend(spark, source),
+        ["customer_count_last_3_months", "customer_count_trend", "region"],
+        ["country", "dealer_master_country", "region", "dealer_city", "district_area"],
+    )
+
+
+def _profiles(spark: SparkSession, source: str, as_of: date = config.AS_OF, run_date: str = config.RUN_DATE) -> DataFrame:
+    run = _run(spark, source, as_of)
+    return profiles.dealer_profiles(run.sections(), run_date, run.mom_long())
+
+
+def dealer_profiles(spark: SparkSession, source: str) -> DataFrame:
+    return _profiles(spark, source)
+
+
+def upsert_profiles(spark: SparkSession, source: str) -> DataFrame:
+    old = _profiles(spark, source, date(2026, 8, 1), "2026-08-01")
+    new = _profiles(spark, source)
+    path = versioned.write_snapshot(profiles.upsert_profiles(old, new), new_work_dir(spark, "profiles"), "upsert")
+    return spark.read.parquet(path).select(*PROFILE_COLUMNS)
+
+
+def dealer_overview(spark: SparkSession, source: str) -> DataFrame:
+    return profiles.dealer_overview(_profiles(spark, source))
+
+
+def dealer_lookup(spark: SparkSession, source: str) -> DataFrame:
+    codes = ["90000001", "10000001", "99999999", "90000001"]
+    return profiles.dealer_lookup(_profiles(spark, source), codes).select(*PROFILE_COLUMNS)
+
+
+def target_alerts(spark: SparkSession, source: str) -> DataFrame:
+    return alerts.target_alerts(sale_revenue_vs_target(spark, source))
+
+
+def decline_alerts(spark: SparkSession, source: str) -> DataFrame:
+    return alerts.decline_alerts(mom_decline_long(spark, source))
+
+
+def segment_alerts(spark: SparkSession, source: str) -> DataFrame:
+    return alerts.segment_alerts(abc_segmentation(spark, source))
+
+
+def dealer_alert_board(spark: SparkSession, source: str) -> DataFrame:
+    run = _run(spark, source)
+    return alerts.dealer_alert_board(
+        profiles.dealer_profiles(run.sections(), config.RUN_DATE, run.mom_long()),
+        alerts.segment_alerts(run.section("abc_segmentation")),
+        alerts.target_alerts(run.section("sale_revenue_vs_target")),
+        alerts.decline_alerts(run.mom_long()),
+        run.section("high_turnover_low_activity"),
+    )
+
+
+# --- visits ----------------------------------------------------------------------------------------
+
+def upsert_visits(spark: SparkSession, source: str) -> DataFrame:
+    return visits.upsert_visits(_t(spark, source, "visit_changes"))
+
+
+def latest_draft(spark: SparkSession, source: str) -> DataFrame:
+    return visits.latest_draft(upsert_visits(spark, source))
+
+
+def search_visits(spark: SparkSession, source: str) -> DataFrame:
+    return visits.search_visits(upsert_visits(spark, source))
+
+
+def last_submitted_visit(spark: SparkSession, source: str) -> DataFrame:
+    return visits.last_submitted_visit(upsert_visits(spark, source))
+
+
+# --- data quality -------------------------------------------------------------------------------------
+
+def invoice_load_validation(spark: SparkSession, source: str) -> DataFrame:
+    """Validate raw lines; write clean lines by invoice month and quarantined lines with reasons."""
+    work = new_work_dir(spark, "invoice-validation")
+    lines = read_table(spark, source, "invoice_lines", check=True)
+    quality.validate_lines(lines).write.parquet(f"{work}/validated")
+    validated = spark.read.parquet(f"{work}/validated")
+    quality.clean_lines(validated).withColumn("invoice_month", F.trunc("invoice_date", "month")).write.partitionBy(
+        "invoice_month"
+    ).parquet(f"{work}/clean_lines")
+    quality.quarantined_lines(validated).write.parquet(f"{work}/quarantined_lines")
+    return quality.validation_summary(validated)
+
+
+def late_line_restatement(spark: SparkSession, source: str) -> DataFrame:
+    return quality.late_line_restatement(_t(spark, source, "invoice_lines"))
+
+
+def approx_customer_counts(spark: SparkSession, source: str) -> DataFrame:
+    return quality.approx_customer_counts(_t(spark, source, "invoice_lines"))
+
+
+# --- sources and sinks ----------------------------------------------------------------------------
+
+def scan_sales_tables(spark: SparkSession, source: str) -> DataFrame:
+    lines, _monthly, _dealers = tables.scan_sales_tables(spark, source)
+    return lines
+
+
+def write_result_csv(spark: SparkSession, source: str) -> DataFrame:
+    abc = abc_segmentation(spark, source)
+    path = f"{new_work_dir(spark, 'csv')}/abc_segmentation"
+    csv_io.write_result_csv(abc, path)
+    return csv_io.read_csv_text(spark, path, abc.columns)
+
+
+def _publish_two_runs(spark: SparkSession, source: str) -> str:
+    root = new_work_dir(spark, "published")
+    for run_id, as_of in (("r1", date(2026, 8, 1)), ("r2", config.AS_OF)):
+        run = _run(spark, source, as_of)
+        ok = {n: df for n, df in run.sections().items()}
+        summary = kpi_run.run_summaries(run, ok)
+        snapshots.publish_snapshot(spark, summary, root, run_id, PROCESSED_AT)
+        run.release()
+    return root
+
+
+def publish_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    return snapshots.published_runs(spark, _publish_two_runs(spark, source))
+
+
+def read_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    return snapshots.read_snapshot(spark, _publish_two_runs(spark, source))
+
+
+# --- end-to-end jobs ---------------------------------------------------------------------------------
+
+def scheduled_kpi_run(spark: SparkSession, source: str) -> DataFrame:
+    return kpi_run.scheduled_kpi_run(
+        spark, _tables(spark, source), new_work_dir(spark, "kpi-run"), "run-" + config.RUN_DATE, PROCESSED_AT
+    )
+
+
+def visit_brief_refresh(spark: SparkSession, source: str) -> DataFrame:
+    return plan_briefs.visit_brief_refresh(
+        spark, _tables(spark, source), _t(spark, source, "brief_store"), _t(spark, source, "visit_changes"),
+        _t(spark, source, "kpi_metadata"), new_work_dir(spark, "brief-refresh"),
+    )
+
+
+def brief_reply_store(spark: SparkSession, source: str) -> DataFrame:
+    return plan_briefs.brief_reply_store(
+        spark, _t(spark, source, "brief_store"), _t(spark, source, "model_replies"), PROCESSED_AT,
+        new_work_dir(spark, "brief-store"), "replies-" + config.RUN_DATE,
+    ).select(*plan_briefs.STORE_COLUMNS)
+
+
+def profile_store_refresh(spark: SparkSession, source: str) -> DataFrame:
+    return plan_briefs.profile_store_refresh(
+        spark, _tables(spark, source), new_work_dir(spark, "profile-store"), config.RUN_DATE
+    ).select(*PROFILE_COLUMNS)
+
+
+def monthly_kpi_backfill(spark: SparkSession, source: str) -> DataFrame:
+    return yoy.monthly_kpi_backfill(
+        _t(spark, source, "dealer_month"), _t(spark, source, "dealer_master"), date(2025, 2, 1), date(2026, 9, 1)
+    )
+
+
+# --- streams -----------------------------------------------------------------------------------------
+
+def _stream_location(source: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream one table from."""
+    path = tables.table_path(source, name)
+    if "://" not in path and not os.path.isdir(path):
+        return source, f"{name}.parquet"
+    return path, None
+
+
+def visit_changes_stream(spark: SparkSession, source: str) -> DataFrame:
+    work = new_work_dir(spark, "visit-stream")
+    folder, glob = _stream_location(source, "visit_changes")
+    query = stream_visits.start_visit_changes_stream(spark, folder, f"{work}/tables", f"{work}/checkpoint", glob)
+    run_to_end(query)
+    return stream_visits.current_visit_records(spark, f"{work}/tables")
+
+
+def invoice_stream_monthly_totals(spark: SparkSession, source: str) -> DataFrame:
+    work = new_work_dir(spark, "invoice-stream")
+    folder, glob = _stream_location(source, "invoice_lines")
+    query = stream_invoices.start_invoice_monthly_totals(spark, folder, f"{work}/totals", f"{work}/checkpoint", glob)
+    run_to_end(query)
+    return stream_invoices.current_monthly_totals(spark, f"{work}/totals")
+
+
+def brief_invalidation_stream(spark: SparkSession, source: str) -> DataFrame:
+    work = new_work_dir(spark, "brief-invalidation")
+    folder, glob = _stream_location(source, "visit_changes")
+    query = stream_briefs.start_brief_invalidation(
+        spark, folder, _t(spark, source, "brief_store"), f"{work}/stale", f"{work}/checkpoint", glob
+    )
+    run_to_end(query)
+    return stream_briefs.current_invalidations(spark, f"{work}/stale")

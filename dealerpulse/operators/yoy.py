@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dealerpulse import config
 from dealerpulse.functions.exprs import amount, health_tag, in_scope, money, ratio_pct, round_half_away
 from dealerpulse.functions.frames import category_list, listed_label, unique_lines
-from dealerpulse.functions.months import Months
+from dealerpulse.functions.months import Months, add_months, month_start
 from dealerpulse.operators.rollups import ATTRS, attribute_sets, master_attrs
 
 
@@ -77,30 +77,46 @@ def yoy_comparison(lines: DataFrame, categories: DataFrame, as_of: date = config
     return wide.select("dealer_code", *ATTRS, *out)
 
 
-def revenue_yoy(monthly: DataFrame, dealers: DataFrame, as_of: date = config.AS_OF,
-                scope: Sequence[str] | None = config.SCOPE) -> DataFrame:
-    """Per dealer of the monthly table: M1 sales against LY, direction and a health tier.
+def revenue_yoy_range(monthly: DataFrame, dealers: DataFrame, as_ofs: Sequence[date],
+                      scope: Sequence[str] | None = config.SCOPE) -> DataFrame:
+    """``revenue_yoy`` for several reporting dates at once, with an ``as_of`` column.
 
-    The tier ranks the rounded growth within the master country (NULL as
-    -999999) before the region filter, so tiers do not depend on the scope.
+    Each monthly row feeds at most two reporting dates (as their M1 and as
+    their LY month), so one explode and one aggregation cover the whole range;
+    tiers are ranked within each ``as_of``.
     """
-    months = Months(as_of)
-    m1, ly = months.start(1), months.ly_start
-    mtd = F.coalesce(F.col("sales_actual_MTD"), F.lit(0))
-    is_m1 = (F.col("year") == m1.year) & (F.col("month") == m1.month)
-    is_ly = (F.col("year") == ly.year) & (F.col("month") == ly.month)
-    sums = monthly.groupBy("dealer_code").agg(
-        F.coalesce(F.sum(F.when(is_m1, mtd)), F.lit(0)).alias("cy"),
-        F.coalesce(F.sum(F.when(is_ly, mtd)), F.lit(0)).alias("ly"),
+    starts = sorted({month_start(a) for a in as_ofs})
+    index = F.col("year") * 12 + F.col("month") - 1
+    first, last = starts[0].year * 12 + starts[0].month - 1, starts[-1].year * 12 + starts[-1].month - 1
+    mtd = F.coalesce(F.col("sales_actual_MTD"), F.lit(0)).cast("decimal(18,2)")
+    feeds = monthly.select(
+        "dealer_code",
+        F.explode(F.array(
+            F.struct((index + 1).alias("a"), mtd.alias("cy"), F.lit(0).cast("decimal(18,2)").alias("ly")),
+            F.struct((index + 13).alias("a"), F.lit(0).cast("decimal(18,2)").alias("cy"), mtd.alias("ly")),
+        )).alias("f"),
+    ).select("dealer_code", "f.*").filter(F.col("a").isin([s.year * 12 + s.month - 1 for s in starts]))
+    grid = monthly.select("dealer_code").distinct().select(
+        "dealer_code", F.explode(F.array(*[F.lit(s.year * 12 + s.month - 1) for s in starts])).alias("a"),
+        F.lit(0).cast("decimal(18,2)").alias("cy"), F.lit(0).cast("decimal(18,2)").alias("ly"),
     )
+    sums = feeds.unionByName(grid).groupBy("a", "dealer_code").agg(F.sum("cy").alias("cy"), F.sum("ly").alias("ly"))
+    as_of = F.make_date((F.col("a") / 12).cast("int"), (F.col("a") % 12 + 1).cast("int"), F.lit(1))
     pct = round_half_away(ratio_pct(F.col("cy") - F.col("ly"), F.col("ly")), 1)
-    scored = sums.join(master_attrs(dealers), "dealer_code", "left").withColumn("pct", pct)
+    scored = (
+        sums.filter((F.col("a") >= first) & (F.col("a") <= last))
+        .withColumn("as_of", as_of)
+        .join(master_attrs(dealers), "dealer_code", "left")
+        .withColumn("pct", pct)
+    )
     tier = F.ntile(3).over(
-        Window.partitionBy("country").orderBy(F.coalesce(F.col("pct"), F.lit(-999999.0)).asc(), F.col("dealer_code").asc())
+        Window.partitionBy("as_of", "country").orderBy(
+            F.coalesce(F.col("pct"), F.lit(-999999.0)).asc(), F.col("dealer_code").asc()
+        )
     )
     return scored.withColumn("tile", tier).filter(in_scope(F.col("region"), scope)).select(
-        "dealer_code", "dealer_name", "country", "region", "dealer_city",
-        F.lit(m1.month).cast("int").alias("comparison_month"),
+        "as_of", "dealer_code", "dealer_name", "country", "region", "dealer_city",
+        F.month(F.add_months(F.col("as_of"), -1)).cast("int").alias("comparison_month"),
         F.round("cy", 0).cast("decimal(18,0)").alias("current_year_sales_eur"),
         F.round("ly", 0).cast("decimal(18,0)").alias("last_year_sales_eur"),
         F.round(F.col("cy") - F.col("ly"), 0).cast("decimal(18,0)").alias("sales_gap_eur"),
@@ -111,6 +127,26 @@ def revenue_yoy(monthly: DataFrame, dealers: DataFrame, as_of: date = config.AS_
     )
 
 
+def revenue_yoy(monthly: DataFrame, dealers: DataFrame, as_of: date = config.AS_OF,
+                scope: Sequence[str] | None = config.SCOPE) -> DataFrame:
+    """Per dealer of the monthly table: M1 sales against LY, direction and a health tier.
+
+    The tier ranks the rounded growth within the master country (NULL as
+    -999999) before the region filter, so tiers do not depend on the scope.
+    """
+    return revenue_yoy_range(monthly, dealers, [as_of], scope).drop("as_of")
+
+
+def monthly_kpi_backfill(monthly: DataFrame, dealers: DataFrame, first_as_of: date, last_as_of: date,
+                         scope: Sequence[str] | None = config.SCOPE) -> DataFrame:
+    """``revenue_yoy`` for every month start from ``first_as_of`` to ``last_as_of`` inclusive."""
+    dates, d = [], month_start(first_as_of)
+    while d <= last_as_of:
+        dates.append(d)
+        d = add_months(d, 1)
+    return revenue_yoy_range(monthly, dealers, dates, scope)
+
+
 def comp_customer_count(lines: DataFrame, as_of: date = config.AS_OF, scope: Sequence[str] | None = config.SCOPE,
                         deduplicated: bool = False, attr_sets: DataFrame | None = None) -> DataFrame:
     """Per dealer attribute set: distinct customers of the dealer in M1 and LY,
