@@ -33,6 +33,8 @@ def run_duckdb(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False))
     if isinstance(v, float) and v == 0.0:
         return 0.0
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
@@ -54,7 +56,7 @@ def rows_of(df) -> tuple[list[str], list[tuple]]:
     cols = df.columns
     out = []
     for r in df.collect():
-        out.append(tuple(_norm(r[c].asDict(recursive=True) if hasattr(r[c], "asDict") else r[c]) for c in cols))
+        out.append(tuple(_norm(r[c]) for c in cols))
     return cols, out
 
 
