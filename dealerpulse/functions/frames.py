@@ -34,21 +34,22 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
 
 
-def pick_first(df: DataFrame, keys: Sequence[str], best: Column, tie_break: str, columns: Sequence[str]) -> DataFrame:
-    """Per key, the row with the greatest ``best`` value, ties to the lowest ``tie_break``.
-
-    ``best`` must be an orderable column (often a struct such as
-    ``struct(value IS NOT NULL, value)`` to put NULLs last).  Two partial
-    aggregations and one join on the keys; no group is ever sorted in one task.
+def pick_first(df: DataFrame, keys: Sequence[str], rank: str, tie_break: str, columns: Sequence[str],
+               nulls_last: bool = True) -> DataFrame:
+    """Per key, the row with the greatest ``rank`` value (NULL lowest when
+    ``nulls_last``), ties to the lowest ``tie_break``.
+
+    Two partial aggregations and no join: first the lowest ``tie_break`` per
+    (keys, rank value), which leaves one row per rank value, then the greatest
+    rank value per key.  A key holding most of the rows is still reduced
+    map-side and never sorted in one task.
     """
-    keyed = df.withColumn("__best", best)
-    winners = keyed.groupBy(*keys).agg(F.max("__best").alias("__top"))
-    tied = keyed.join(winners, list(keys)).filter(F.col("__best").eqNullSafe(F.col("__top")))
     payload = [c for c in columns if c not in keys]
-    picked = tied.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in payload]), F.col(tie_break)).alias("__row")
-    )
-    return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in payload])
+    row = F.struct(*[F.col(c) for c in payload])
+    per_value = df.groupBy(*keys, rank).agg(F.min_by(row, F.col(tie_break)).alias("__row"))
+    order = F.struct(F.col(rank).isNotNull(), F.col(rank)) if nulls_last else F.col(rank)
+    best = per_value.groupBy(*keys).agg(F.max_by(F.col("__row"), order).alias("__row"))
+    return best.select(*keys, *[F.col("__row")[c].alias(c) for c in payload])
 
 
 @dataclass(frozen=True)
@@ -58,12 +59,14 @@ class Category:
     column_name: str
 
 
-def category_list(categories: DataFrame) -> list[Category]:
+def category_list(categories) -> list[Category]:
     """The ordered category list (a fixed-size configuration table) on the driver.
 
     Its labels become pivot values and output column names, which Spark needs
-    when it plans the query.
+    when it plans the query.  An already collected list is returned as is.
     """
+    if isinstance(categories, (list, tuple)):
+        return list(categories)
     rows = categories.select("category_order", "aftersales_category", "column_name").orderBy("category_order").collect()
     return [Category(r[0], r[1], r[2]) for r in rows]
 

@@ -39,57 +39,61 @@ def latest_district(lines: DataFrame) -> DataFrame:
     )
 
 
+def basket_counts(orders: DataFrame, start: date, end: date) -> DataFrame:
+    """Per dealer, antecedent and joint basket counts in one aggregation.
+
+    A basket's category set comes from ``collect_set`` (so re-sent copies of a
+    line change nothing); each basket then emits one row per label X
+    (``consequent`` NULL, an antecedent) and one per ordered pair (X, Y).
+    """
+    d = F.col("order_date")
+    label = F.col("aftersales_category")
+    baskets = (
+        orders.filter((d >= F.lit(start)) & (d < F.lit(end)) & label.isNotNull() & (F.trim(label) != ""))
+        .groupBy("dealer_code", "order_number")
+        .agg(F.collect_set("aftersales_category").alias("cats"))
+    )
+    items = F.transform("cats", lambda x: F.transform(
+        F.concat(F.array(F.lit(None).cast("string")), F.filter("cats", lambda y: y != x)),
+        lambda y: F.named_struct(F.lit("antecedent"), x, F.lit("consequent"), y),
+    ))
+    return (
+        baskets.select("dealer_code", F.inline(F.flatten(items)))
+        .groupBy("dealer_code", "antecedent", "consequent")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def build_basket_gaps(orders: DataFrame, dealers: DataFrame, lines: DataFrame, start: date = config.BENCHMARK_START,
                       end: date = config.BENCHMARK_END) -> DataFrame:
     """Per dealer and ordered category pair: dealer and country confidence,
     kept where the dealer is below its country (a pair the dealer never
-    ordered together counts with 0 joint baskets)."""
-    d = F.col("order_date")
-    label = F.col("aftersales_category")
-    basket_cats = (
-        orders.filter((d >= F.lit(start)) & (d < F.lit(end)))
-        .select("order_line_id", "dealer_code", "order_number", "aftersales_category")
-        .dropDuplicates(["order_line_id"])
-        .filter(label.isNotNull() & (F.trim(label) != ""))
-        .select("dealer_code", "order_number", F.col("aftersales_category").alias("category"))
-        .distinct()
-    )
+    ordered together counts with 0 joint baskets).
+
+    Country figures are sums of the dealer counts (each basket belongs to one
+    dealer), so the fact is aggregated once; everything after that runs on
+    dealer x category-pair rows.
+    """
     masters = master_attrs(dealers, ("dealer_name", "country", "region", "dealer_city")).withColumnRenamed(
         "dealer_name", "dealer_master_name"
     )
-    dealer_country = masters.select("dealer_code", "country")
-
-    antecedents = (
-        basket_cats.groupBy("dealer_code", "category").agg(F.count(F.lit(1)).alias("dealer_antecedent_baskets"))
-        .join(dealer_country, "dealer_code")
-        .withColumnRenamed("category", "antecedent_category")
-    )
-    per_basket = basket_cats.groupBy("dealer_code", "order_number").agg(F.collect_set("category").alias("cats"))
-    pairs = per_basket.select(
-        "dealer_code",
-        F.inline(F.flatten(F.transform(
-            "cats",
-            lambda x: F.transform(
-                F.filter("cats", lambda y: y != x),
-                lambda y: F.named_struct(F.lit("antecedent_category"), x, F.lit("below_benchmark_category"), y),
-            ),
-        ))),
-    )
-    dealer_joint = pairs.groupBy("dealer_code", "antecedent_category", "below_benchmark_category").agg(
-        F.count(F.lit(1)).alias("dealer_joint_baskets")
+    counts = basket_counts(orders, start, end).join(masters.select("dealer_code", "country"), "dealer_code")
+    country = counts.groupBy("country", "antecedent", "consequent").agg(F.sum("n").alias("cn"))
+    country_rules = join_null_safe(
+        country.filter(F.col("consequent").isNotNull()).withColumnRenamed("cn", "country_joint_baskets"),
+        country.filter(F.col("consequent").isNull()).select(
+            "country", "antecedent", F.col("cn").alias("country_antecedent_baskets")),
+        ["country", "antecedent"],
     )
-    country_antecedents = antecedents.groupBy("country", "antecedent_category").agg(
-        F.sum("dealer_antecedent_baskets").alias("country_antecedent_baskets")
+    dealer_ante = counts.filter(F.col("consequent").isNull()).select(
+        "dealer_code", "country", "antecedent", F.col("n").alias("dealer_antecedent_baskets")
     )
-    country_joint = (
-        dealer_joint.join(dealer_country, "dealer_code")
-        .groupBy("country", "antecedent_category", "below_benchmark_category")
-        .agg(F.sum("dealer_joint_baskets").alias("country_joint_baskets"))
+    dealer_joint = counts.filter(F.col("consequent").isNotNull()).select(
+        "dealer_code", "antecedent", "consequent", F.col("n").alias("dealer_joint_baskets")
     )
-    country_rules = join_null_safe(country_joint, country_antecedents, ["country", "antecedent_category"])
-    candidates = join_null_safe(antecedents, country_rules, ["country", "antecedent_category"])
+    candidates = join_null_safe(dealer_ante, country_rules, ["country", "antecedent"])
     scored = (
-        candidates.join(dealer_joint, ["dealer_code", "antecedent_category", "below_benchmark_category"], "left")
+        candidates.join(dealer_joint, ["dealer_code", "antecedent", "consequent"], "left")
         .withColumn("dealer_joint_baskets", F.coalesce(F.col("dealer_joint_baskets"), F.lit(0)).cast("bigint"))
         .withColumn("dealer_conf", ratio_pct(F.col("dealer_joint_baskets"), F.col("dealer_antecedent_baskets")))
         .withColumn("country_conf", ratio_pct(F.col("country_joint_baskets"), F.col("country_antecedent_baskets")))
@@ -100,7 +104,7 @@ def build_basket_gaps(orders: DataFrame, dealers: DataFrame, lines: DataFrame, s
         .join(latest_district(lines), "dealer_code", "left")
         .select(
             "country", "dealer_code", "dealer_master_name", "dealer_city", "district_area", "region",
-            "antecedent_category", "below_benchmark_category",
+            F.col("antecedent").alias("antecedent_category"), F.col("consequent").alias("below_benchmark_category"),
             round_half_away(F.col("country_conf"), 2).alias("country_confidence_pct"),
             round_half_away(F.col("dealer_conf"), 2).alias("dealer_confidence_pct"),
             round_half_away(F.col("country_conf") - F.col("dealer_conf"), 2).alias("confidence_gap_pct"),

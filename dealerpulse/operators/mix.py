@@ -30,10 +30,10 @@ def build_category_mix(lines: DataFrame, categories: DataFrame, start: date = co
                        end: date = config.BENCHMARK_END, deduplicated: bool = False) -> DataFrame:
     """Per (dealer, country) and listed category: dealer share, country share and the gap.
 
-    The zero-filled grid is unioned into the sums before one aggregation, so
-    NULL countries group naturally.  Country shares come from a
-    country x category aggregate (small) joined back, not from a window over
-    all dealers of a country.
+    Each (dealer, country) collects its at most category-list-sized sums into a
+    map; exploding the fixed category list over it gives the zero-filled grid
+    without a join.  Country shares come from a country x category aggregate
+    (small) joined back, not from a window over all dealers of a country.
     """
     cats = category_list(categories)
     base = window_lines(lines, start, end, ["dealer_code", "country", "net_amount", "sales_actual"], deduplicated)
@@ -42,16 +42,19 @@ def build_category_mix(lines: DataFrame, categories: DataFrame, start: date = co
         .groupBy("dealer_code", "country", "category")
         .agg(F.sum(amount()).alias("amt"))
     )
-    grid = (
-        sums.select("dealer_code", "country").distinct()
-        .select("dealer_code", "country", F.explode(category_array(cats)).alias("c"))
-        .select("dealer_code", "country", F.col("c.category").alias("category"), F.lit(0).cast("decimal(28,2)").alias("amt"))
+    per_pair = sums.groupBy("dealer_code", "country").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", "amt"))).alias("amounts"),
+        F.sum("amt").alias("total"),
+    )
+    filled = per_pair.select(
+        "dealer_code", "country", "total", F.explode(category_array(cats)).alias("c"), "amounts"
+    ).select(
+        "dealer_code", "country", "total", F.col("c.category").alias("category"),
+        F.coalesce(F.col("amounts")[F.col("c.category")], F.lit(0).cast("decimal(28,2)")).alias("amt"),
     )
-    filled = sums.unionByName(grid).groupBy("dealer_code", "country", "category").agg(F.sum("amt").alias("amt"))
-    pair_total = F.sum("amt").over(Window.partitionBy("dealer_code", "country"))
     country_cat = filled.groupBy("country", "category").agg(F.sum("amt").alias("c_amt"))
     country = country_cat.withColumn("c_total", F.sum("c_amt").over(Window.partitionBy("country")))
-    shares = join_null_safe(filled.withColumn("total", pair_total), country, ["country", "category"])
+    shares = join_null_safe(filled, country, ["country", "category"])
     dealer_share = ratio_pct(F.col("amt"), F.col("total"))
     country_share = ratio_pct(F.col("c_amt"), F.col("c_total"))
     return shares.select(

@@ -34,13 +34,13 @@ class BriefInputs:
     def peers(self) -> DataFrame:
         t = self.run.t
         all_regions = segmentation.abc_segmentation(t.monthly, t.dealers, self.run.as_of, None)
-        bench = benchmarks.build_peer_benchmarks(t.lines, t.categories, all_regions, self.run.start, self.run.end,
+        bench = benchmarks.build_peer_benchmarks(t.lines, self.run.categories, all_regions, self.run.start, self.run.end,
                                                  self.run.dedup)
         segmented = segmentation.abc_segmentation(t.monthly, t.dealers, self.run.as_of, self.run.scope)
         return benchmarks.match_peer_benchmark(segmented, benchmarks.benchmark_by_category(bench))
 
     def mix_gaps(self) -> DataFrame:
-        return briefs.top_mix_gaps(self.run.category_mix(), self.run.t.categories)
+        return briefs.top_mix_gaps(self.run.category_mix(), self.run.categories)
 
     def cross_sell(self) -> DataFrame:
         return briefs.top_cross_sell_gaps(self.run.basket_gaps())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.config import SECTIONS
+from dealerpulse.functions.frames import category_list
 from dealerpulse.functions.months import add_months, month_start
 from dealerpulse.operators import (
     basket,
@@ -49,6 +50,7 @@ class KpiRun:
     def __init__(self, tables: SalesTables, as_of: date = config.AS_OF,
                  scope: Sequence[str] | None = config.SCOPE) -> None:
         self.t = tables
+        self.categories = category_list(tables.categories)
         self.as_of = as_of
         self.scope = scope
         self.start, self.end = benchmark_window(as_of)
@@ -72,7 +74,7 @@ class KpiRun:
 
     def mom_long(self) -> DataFrame:
         return self._keep("mom_long", lambda: decline.mom_decline_long(
-            self.t.lines, self.t.categories, self.as_of, self.scope, self.dedup))
+            self.t.lines, self.categories, self.as_of, self.scope, self.dedup))
 
     def basket_gaps(self) -> DataFrame:
         return self._keep("basket_gaps", lambda: basket.build_basket_gaps(
@@ -80,7 +82,7 @@ class KpiRun:
 
     def category_mix(self) -> DataFrame:
         return self._keep("category_mix", lambda: mix.build_category_mix(
-            self.t.lines, self.t.categories, self.start, self.end, self.dedup))
+            self.t.lines, self.categories, self.start, self.end, self.dedup))
 
     def anchor(self) -> date:
         if self._anchor is None:
@@ -92,9 +94,9 @@ class KpiRun:
         if name == "abc_segmentation":
             return segmentation.abc_segmentation(t.monthly, t.dealers, a, s)
         if name == "mom_decline":
-            return decline.mom_decline(t.lines, t.categories, a, s, self.dedup, long=self.mom_long())
+            return decline.mom_decline(t.lines, self.categories, a, s, self.dedup, long=self.mom_long())
         if name == "yoy_comparison":
-            return yoy.yoy_comparison(t.lines, t.categories, a, s, self.dedup, self.attr_sets())
+            return yoy.yoy_comparison(t.lines, self.categories, a, s, self.dedup, self.attr_sets())
         if name == "revenue_yoy":
             return yoy.revenue_yoy(t.monthly, t.dealers, a, s)
         if name == "customer_trend":
@@ -110,7 +112,7 @@ class KpiRun:
         if name == "market_basket_opportunities":
             return basket.market_basket_opportunities(self.basket_gaps(), s)
         if name == "category_mix_benchmark":
-            return mix.category_mix_benchmark(self.category_mix(), t.categories)
+            return mix.category_mix_benchmark(self.category_mix(), self.categories)
         raise KeyError(name)
 
     def sections(self, names: Iterable[str] = SECTIONS) -> dict[str, DataFrame]:
@@ -165,7 +167,7 @@ def combine_results(spark: SparkSession, sections: Mapping[str, DataFrame | None
 def run_summaries(run: KpiRun, ok: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Summary sections over the sections that produced rows."""
     out: dict[str, DataFrame] = {}
-    cats = run.t.categories
+    cats = run.categories
     if "abc_segmentation" in ok:
         out["summarize_abc"] = summaries.summarize_abc(ok["abc_segmentation"])
     if "mom_decline" in ok:
