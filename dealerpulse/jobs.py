@@ -241,6 +241,10 @@ def summarize_category_mix(spark: SparkSession, source: str) -> DataFrame:
     return summaries.summarize_category_mix(build_category_mix(spark, source))
 
 
+def summarize_market_basket(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.summarize_market_basket(market_basket_opportunities(spark, source))
+
+
 def report_lines(spark: SparkSession, source: str) -> DataFrame:
     return summaries.report_lines(
         summarize_abc(spark, source), summarize_mom(spark, source), summarize_yoy(spark, source),

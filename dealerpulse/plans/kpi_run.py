@@ -184,6 +184,8 @@ def run_summaries(run: KpiRun, ok: Mapping[str, DataFrame]) -> dict[str, DataFra
         out["summarize_customer_trend"] = summaries.summarize_customer_trend(ok["customer_trend"])
     if "sale_revenue_vs_target" in ok:
         out["summarize_vs_target"] = summaries.summarize_vs_target(ok["sale_revenue_vs_target"])
+    if "market_basket_opportunities" in ok:
+        out["summarize_market_basket"] = summaries.summarize_market_basket(ok["market_basket_opportunities"])
     if "category_mix_benchmark" in ok:
         out["summarize_category_mix"] = summaries.summarize_category_mix(run.category_mix())
     return out
