@@ -24,6 +24,28 @@ def unique_lines(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     return lines if deduplicated else lines.dropDuplicates(["line_id"])
 
 
+def dated_between(lines: DataFrame, *ranges: tuple) -> DataFrame:
+    """Lines whose ``invoice_date`` falls in any of the half-open ``(start, end)`` ranges.
+
+    The literal bounds reach the Parquet scan as pushed filters.  When the
+    table is stored partitioned by ``invoice_month`` (as the validated clean
+    lines are), the same ranges are applied to that column too, so whole
+    month folders are pruned before any file is opened.
+    """
+    d = F.col("invoice_date")
+    cond = None
+    month_cond = None
+    for start, end in ranges:
+        hit = (d >= F.lit(start)) & (d < F.lit(end))
+        cond = hit if cond is None else (cond | hit)
+        if "invoice_month" in lines.columns:
+            m = F.col("invoice_month")
+            month_hit = (m >= F.lit(start.replace(day=1))) & (m < F.lit(end))
+            month_cond = month_hit if month_cond is None else (month_cond | month_hit)
+    out = lines.filter(cond)
+    return out if month_cond is None else out.filter(month_cond)
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 

@@ -332,9 +332,13 @@ def last_submitted_visit(spark: SparkSession, source: str) -> DataFrame:
 
 # --- data quality -------------------------------------------------------------------------------------
 
-def invoice_load_validation(spark: SparkSession, source: str) -> DataFrame:
-    """Validate raw lines; write clean lines by invoice month and quarantined lines with reasons."""
-    work = new_work_dir(spark, "invoice-validation")
+def invoice_load_validation(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    """Validate raw lines; write clean lines by invoice month and quarantined lines with reasons.
+
+    The folder written (``work``) can feed later runs through
+    ``load_sales_tables(..., validated_root=work)``.
+    """
+    work = work or new_work_dir(spark, "invoice-validation")
     lines = read_table(spark, source, "invoice_lines", check=True)
     quality.validate_lines(lines).write.parquet(f"{work}/validated")
     validated = spark.read.parquet(f"{work}/validated")

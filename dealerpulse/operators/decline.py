@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.functions.exprs import amount, decline_kernel, fixed2, in_scope, money
-from dealerpulse.functions.frames import category_array, category_list, listed_label, unique_lines
+from dealerpulse.functions.frames import category_array, category_list, dated_between, listed_label, unique_lines
 from dealerpulse.functions.months import Months
 from dealerpulse.operators.rollups import ATTRS, attribute_sets
 
@@ -29,8 +29,8 @@ def month_index(date_col: Column, months: Months, count: int) -> Column:
 
 
 def _recent_lines(lines: DataFrame, months: Months, count: int, columns: Sequence[str], deduplicated: bool) -> DataFrame:
-    window = (F.col("invoice_date") >= F.lit(months.start(count))) & (F.col("invoice_date") < F.lit(months.end(1)))
-    base = unique_lines(lines.filter(window).select("line_id", "invoice_date", *columns), deduplicated)
+    window = dated_between(lines, (months.start(count), months.end(1)))
+    base = unique_lines(window.select("line_id", "invoice_date", *columns), deduplicated)
     return base.withColumn("mi", month_index(F.col("invoice_date"), months, count))
 
 

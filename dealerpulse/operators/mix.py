@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.functions.exprs import amount, ratio_pct, round_half_away
-from dealerpulse.functions.frames import category_array, category_list, listed_label, unique_lines
+from dealerpulse.functions.frames import category_array, category_list, dated_between, listed_label, unique_lines
 from dealerpulse.functions.joins import join_null_safe
 
 MIX_FIELDS = ("dealer_mix_pct", "country_benchmark_mix_pct", "gap_pct")
@@ -18,9 +18,8 @@ MIX_FIELDS = ("dealer_mix_pct", "country_benchmark_mix_pct", "gap_pct")
 
 def window_lines(lines: DataFrame, start: date, end: date, columns: list[str], deduplicated: bool = False) -> DataFrame:
     """De-duplicated lines of the window with their listed-category label in ``category``."""
-    d = F.col("invoice_date")
     base = unique_lines(
-        lines.filter((d >= F.lit(start)) & (d < F.lit(end))).select("line_id", *columns, "aftersales_category"),
+        dated_between(lines, (start, end)).select("line_id", *columns, "aftersales_category"),
         deduplicated,
     )
     return base.withColumn("category", listed_label(F.col("aftersales_category")))

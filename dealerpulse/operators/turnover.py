@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.functions.exprs import amount, in_scope, money, purchase_amount, round_half_away
-from dealerpulse.functions.frames import unique_lines
+from dealerpulse.functions.frames import dated_between, unique_lines
 from dealerpulse.functions.months import add_months, month_start
 from dealerpulse.operators.rollups import LATEST_ATTRS, dealer_latest_attrs
 
@@ -98,9 +98,8 @@ def high_turnover_low_activity(lines: DataFrame, scope: Sequence[str] | None = c
     if current is None:
         current = turnover_anchor(lines)
     history = [add_months(current, -k) for k in (5, 4, 3, 2, 1)]
-    d = F.col("invoice_date")
     base = unique_lines(
-        lines.filter((d >= F.lit(history[0])) & (d < F.lit(add_months(current, 1)))).select(
+        dated_between(lines, (history[0], add_months(current, 1))).select(
             "line_id", "country", "dealer_code", "invoice_date", "invoice_number",
             "net_amount", "sales_actual", "dealer_landing_price", "purchase_actual",
         ),
@@ -194,9 +193,8 @@ def turnover_recency_flag(lines: DataFrame, start: date = date(2026, 6, 1), end:
 
     The country mean is a window over dealer-grain rows (one per dealer).
     """
-    d = F.col("invoice_date")
     base = unique_lines(
-        lines.filter((d >= F.lit(start)) & (d < F.lit(end))).select(
+        dated_between(lines, (start, end)).select(
             "line_id", "country", "dealer_code", "invoice_date", "invoice_number", "net_amount"
         ),
         deduplicated,

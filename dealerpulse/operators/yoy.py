@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.functions.exprs import amount, health_tag, in_scope, money, ratio_pct, round_half_away
-from dealerpulse.functions.frames import category_list, listed_label, unique_lines
+from dealerpulse.functions.frames import category_list, dated_between, listed_label, unique_lines
 from dealerpulse.functions.months import Months, add_months, month_start
 from dealerpulse.operators.rollups import ATTRS, attribute_sets, master_attrs
 
@@ -23,11 +23,7 @@ def _period(date_col: Column, months: Months) -> Column:
 
 
 def _m1_or_ly(lines: DataFrame, months: Months) -> DataFrame:
-    d = F.col("invoice_date")
-    return lines.filter(
-        ((d >= F.lit(months.start(1))) & (d < F.lit(months.end(1))))
-        | ((d >= F.lit(months.ly_start)) & (d < F.lit(months.ly_end)))
-    )
+    return dated_between(lines, (months.start(1), months.end(1)), (months.ly_start, months.ly_end))
 
 
 def yoy_comparison(lines: DataFrame, categories: DataFrame, as_of: date = config.AS_OF,

@@ -59,9 +59,39 @@ class SalesTables:
     lines_deduplicated: bool = False
 
 
-def load_sales_tables(spark: SparkSession, source: str, check: bool = False) -> SalesTables:
+def validated_lines(spark: SparkSession, validated_root: str) -> DataFrame:
+    """Every invoice line once, from the load validation's output below ``validated_root``.
+
+    Clean lines are stored partitioned by ``invoice_month``, so date windows
+    prune whole month folders; quarantined lines (a small share) are added
+    back with the same columns, because KPIs still count their customers and
+    invoices.
+    """
+    from pyspark.sql import functions as F
+
+    root = validated_root.rstrip("/")
+    clean = spark.read.parquet(f"{root}/clean_lines")
+    cols = [*TABLES["invoice_lines"].fieldNames(), "invoice_month"]
+    quarantined = spark.read.parquet(f"{root}/quarantined_lines").withColumn(
+        "invoice_month", F.trunc("invoice_date", "month"))
+    return clean.select(*cols).unionByName(quarantined.select(*cols))
+
+
+def load_sales_tables(spark: SparkSession, source: str, check: bool = False,
+                      validated_root: str | None = None) -> SalesTables:
+    """The sales inputs under ``source``.
+
+    With ``validated_root`` (the folder the load validation wrote), the KPIs
+    read its de-duplicated lines instead of the raw ones, skip their own
+    de-duplication and prune month folders.
+    """
+    if validated_root is None:
+        lines = read_table(spark, source, "invoice_lines", check)
+    else:
+        lines = validated_lines(spark, validated_root)
     return SalesTables(
-        lines=read_table(spark, source, "invoice_lines", check),
+        lines=lines,
+        lines_deduplicated=validated_root is not None,
         monthly=read_table(spark, source, "dealer_month", check),
         dealers=read_table(spark, source, "dealer_master", check),
         categories=read_table(spark, source, "categories", check),

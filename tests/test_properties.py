@@ -59,3 +59,24 @@ def test_profiles_cover_every_section_dealer(spark, sf001):
     assert trend.join(prof, "dealer_code", "left_anti").count() == 0
     with_trend = prof.filter(F.array_contains("kpi_sections", "customer_trend")).count()
     assert with_trend == trend.count()
+
+
+def test_validated_lines_prune_months_and_give_the_same_kpis(spark, sf001, tmp_path):
+    import io
+    import contextlib
+    from dealerpulse.plans.kpi_run import KpiRun
+    from dealerpulse.sources.tables import load_sales_tables
+
+    work = str(tmp_path / "validated")
+    jobs.invoice_load_validation(spark, sf001, work).count()
+    raw = KpiRun(load_sales_tables(spark, sf001))
+    clean = KpiRun(load_sales_tables(spark, sf001, validated_root=work))
+    assert clean.dedup
+    for name in ("mom_decline", "customer_trend", "comp_customer_count", "high_turnover_low_activity",
+                 "category_mix_benchmark", "yoy_comparison"):
+        a, b = rows_of(raw.section(name)), rows_of(clean.section(name))
+        assert sorted(a[1], key=str) == sorted(b[1], key=str), name
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        clean.section("customer_trend").explain("formatted")
+    assert "PartitionFilters: [isnotnull(invoice_month#" in buf.getvalue() or "invoice_month >=" in buf.getvalue()
