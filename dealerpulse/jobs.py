@@ -372,14 +372,12 @@ def write_result_csv(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _publish_two_runs(spark: SparkSession, source: str) -> str:
+    """Publish the runs of 2026-08-01 ('r1') and 2026-09-01 ('r2'), in that order; returns the snapshot root."""
     root = new_work_dir(spark, "published")
+    tables_ = _tables(spark, source)
     for run_id, as_of in (("r1", date(2026, 8, 1)), ("r2", config.AS_OF)):
-        run = _run(spark, source, as_of)
-        ok = {n: df for n, df in run.sections().items()}
-        summary = kpi_run.run_summaries(run, ok)
-        snapshots.publish_snapshot(spark, summary, root, run_id, PROCESSED_AT)
-        run.release()
-    return root
+        kpi_run.scheduled_kpi_run(spark, tables_, root, run_id, PROCESSED_AT, as_of)
+    return f"{root}/published"
 
 
 def publish_snapshot(spark: SparkSession, source: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
@@ -56,11 +58,20 @@ class KpiRun:
         self.start, self.end = benchmark_window(as_of)
         self._shared: dict[str, DataFrame] = {}
         self._anchor: date | None = None
+        self._lock = threading.RLock()
 
     def _keep(self, name: str, build) -> DataFrame:
-        if name not in self._shared:
-            self._shared[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
-        return self._shared[name]
+        with self._lock:
+            if name not in self._shared:
+                self._shared[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
+            return self._shared[name]
+
+    def materialize_shared(self, workers: int = 4) -> None:
+        """Compute the shared frames once, in parallel jobs, before the sections read them."""
+        frames = [self.attr_sets, self.latest_attrs, self.mom_long, self.basket_gaps, self.category_mix]
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            list(pool.map(lambda build: build().count(), frames))
+        self.anchor()
 
     @property
     def dedup(self) -> bool:
@@ -85,9 +96,10 @@ class KpiRun:
             self.t.lines, self.categories, self.start, self.end, self.dedup))
 
     def anchor(self) -> date:
-        if self._anchor is None:
-            self._anchor = turnover.turnover_anchor(self.t.lines)
-        return self._anchor
+        with self._lock:
+            if self._anchor is None:
+                self._anchor = turnover.turnover_anchor(self.t.lines)
+            return self._anchor
 
     def section(self, name: str) -> DataFrame:
         t, a, s = self.t, self.as_of, self.scope
@@ -208,20 +220,22 @@ def run_report(spark: SparkSession, run: KpiRun, ok: Mapping[str, DataFrame], su
 
 def scheduled_kpi_run(spark: SparkSession, tables: SalesTables, root: str, run_id: str, processed_at: datetime,
                       as_of: date = config.AS_OF, scope: Sequence[str] | None = config.SCOPE,
-                      run_date: str | None = None) -> DataFrame:
+                      run_date: str | None = None, workers: int = 4) -> DataFrame:
     """Weekday full recompute, published under ``run_id`` below ``root``.
 
     Each section is written to ``runs/<run_id>/kpi/<section>`` and counted
     from what was written; a section that raises is recorded as failed and
-    the run goes on.  Then the summary snapshot and its latest pointer, the
-    upserted profile store and the report lines are written.  Re-running with
-    the same run id replaces that run's outputs only.
+    the run goes on.  The sections are independent Spark jobs submitted from
+    ``workers`` threads, after the frames they share are computed once.  Then
+    the summary snapshot and its latest pointer, the upserted profile store
+    and the report lines are written.  Re-running with the same run id
+    replaces that run's outputs only.
     """
     run = KpiRun(tables, as_of, scope)
     run_date = run_date or as_of.isoformat()
     base = f"{root.rstrip('/')}/runs/{run_id}"
-    statuses, ok, failed = [], {}, []
-    for name in SECTIONS:
+
+    def write_section(name: str) -> tuple[str, str, int, DataFrame | None]:
         path = f"{base}/kpi/{name}"
         try:
             run.section(name).write.mode("overwrite").parquet(path)
@@ -229,12 +243,18 @@ def scheduled_kpi_run(spark: SparkSession, tables: SalesTables, root: str, run_i
             n = written.count()
         except Exception as exc:
             log.warning("section %s failed: %s", name, exc)
-            statuses.append((name, "failed", 0))
-            failed.append(name)
-            continue
-        statuses.append((name, "ok" if n > 0 else "empty", n))
-        if n > 0:
-            ok[name] = written
+            return name, "failed", 0, None
+        return name, ("ok" if n > 0 else "empty"), n, written
+
+    try:
+        run.materialize_shared(workers)
+    except Exception as exc:
+        log.warning("shared inputs could not be prepared up front: %s", exc)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        results = list(pool.map(write_section, SECTIONS))
+    statuses = [(name, status, n) for name, status, n, _ in results]
+    ok = {name: df for name, status, _, df in results if status == "ok"}
+    failed = [name for name, status, _, _ in results if status == "failed"]
     if len(failed) == len(SECTIONS):
         run.release()
         raise RuntimeError("every KPI section failed; nothing was published")

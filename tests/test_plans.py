@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 from datetime import datetime, timezone
 
@@ -26,7 +27,8 @@ def test_partial_run_publishes_and_reruns_idempotently(spark, sf0001):
     assert set(first) == set(SECTIONS)
     assert first["market_basket_opportunities"]["status"] == "failed"
     assert first["abc_segmentation"]["status"] == "ok" and first["abc_segmentation"]["row_count"] > 0
-    manifest = {r["section"]: r for r in spark.read.json(f"{root}/published/runs/r1/sections/run_manifest").collect()}
+    records = snapshots.read_snapshot(spark, f"{root}/published", "run_manifest").collect()
+    manifest = {m["section"]: m for m in (json.loads(r["record"]) for r in records)}
     assert manifest["market_basket_opportunities"]["status"] == "failed"
     assert manifest["abc_segmentation"]["partial"] is True
     profiles = versioned.read_current(spark, f"{root}/profiles")
