@@ -93,14 +93,6 @@ def category_list(categories) -> list[Category]:
     return [Category(r[0], r[1], r[2]) for r in rows]
 
 
-def category_frame(spark, cats: Sequence[Category]) -> DataFrame:
-    """The category list as a small frame for broadcast joins."""
-    return spark.createDataFrame(
-        [(c.order, c.label, c.column_name) for c in cats],
-        "category_order int, category string, column_name string",
-    )
-
-
 def category_array(cats: Sequence[Category]) -> Column:
     """Literal array of (category_order, category) structs, for dense grids via ``explode``."""
     return F.array(*[

@@ -6,6 +6,8 @@ import json
 from datetime import date, datetime, timezone
 
 import builders as b
+from pyspark.sql import functions as F
+
 from dealerpulse.operators import alerts, basket, briefs, mix, summaries, turnover, visits
 from dealerpulse.sources.csv_io import parse_struct_text
 
@@ -46,9 +48,7 @@ def test_struct_text_parsing(spark):
     assert out[1:] == [{}, {}, {}]
 
 
-def test_yoy_summary_lists_overlap():
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
+def test_yoy_summary_lists_overlap(spark):
     cats = [(i, f"C{i}", f"C{i}") for i in range(1, 7)]
     row = tuple(float(7 - i) for i in range(1, 7))
     yoy = spark.createDataFrame([row], ", ".join(f"C{i}_YOY_PCT double" for i in range(1, 7)))
@@ -71,8 +71,7 @@ def test_cross_sell_thresholds(spark):
     rows = [("A", "X", "Y", 2.0, 10), ("A", "X", "Z", 50.0, 9), ("A", "Y", "Z", 1.99, 50)]
     df = spark.createDataFrame(rows, "dealer_code string, antecedent_category string, below_benchmark_category string, "
                                      "confidence_gap_pct double, dealer_antecedent_baskets bigint").withColumns(
-        {"country_confidence_pct": __import__("pyspark.sql.functions", fromlist=["lit"]).lit(1.0),
-         "dealer_confidence_pct": __import__("pyspark.sql.functions", fromlist=["lit"]).lit(0.0)})
+        {"country_confidence_pct": F.lit(1.0), "dealer_confidence_pct": F.lit(0.0)})
     out = briefs.top_cross_sell_gaps(df).collect()
     assert [(r["ordered_category"], r["missing_category"]) for r in out] == [("X", "Y")]
 
@@ -141,7 +140,7 @@ def test_target_and_decline_rules(spark):
     t = spark.createDataFrame([("D1", 79.0, 90.0, 95.0)], "dealer_code string, M1_AchvPct double, M2_AchvPct double, "
                                                           "M3_AchvPct double")
     for c in ("dealer_name", "country", "dealer_master_country", "region", "dealer_city", "district_area"):
-        t = t.withColumn(c, __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast("string"))
+        t = t.withColumn(c, F.lit(None).cast("string"))
     r = alerts.target_alerts(t).collect()[0]
     assert (r["declining"], r["all_missed"], r["critical"], r["improving"]) == (True, True, True, False)
     long = spark.createDataFrame([("D", "a", 2, 25.0), ("D", "b", 2, 25.01), ("D", "c", 3, 9.99), ("D", "d", 1, None)],

@@ -6,6 +6,8 @@ from datetime import date
 from decimal import Decimal
 
 import builders as b
+from pyspark.sql import functions as F
+
 from dealerpulse.operators import decline, segmentation, targets, turnover, yoy
 
 AS_OF = date(2026, 9, 1)
@@ -143,10 +145,7 @@ def test_baseline_averages_only_months_with_lines(spark):
     assert out["historical_sales_values"] == "100.0, 100.0, 100.0, 100.0, 0.0"
 
 
-def test_purchase_risk_thresholds():
-    from pyspark.sql import functions as F
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
+def test_purchase_risk_thresholds(spark):
     df = spark.createDataFrame([(-15.0,), (-25.0,), (-40.0,)], "p double")
     tags = turnover.turnover_tags(F.lit(1.0), F.col("p"), F.lit(0.0), F.lit(5))
     assert [r[0] for r in df.select(tags[5]).collect()] == ["Normal", "High", "Critical"]

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealerpulse import jobs
 from dealerpulse.sources import benchmark_files, csv_io, snapshots, tables, versioned
@@ -56,8 +57,7 @@ def test_bad_numbers_become_null(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-bad-"), "t")
     spark.createDataFrame([("a", "1.5"), ("b", ""), ("c", "NULL"), ("d", "n/a"), ("e", "1,2"), ("f", " 2 ")],
                           "k string, v string").coalesce(1).write.option("header", True).csv(path)
-    out = dict(csv_io.read_result_csv(spark, path, __import__("pyspark.sql.types", fromlist=["StructType"]).StructType.fromDDL(
-        "k string, v double")).collect())
+    out = dict(csv_io.read_result_csv(spark, path, StructType.fromDDL("k string, v double")).collect())
     assert out == {"a": 1.5, "b": None, "c": None, "d": None, "e": None, "f": 2.0}
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dealerpulse.operators import rollups, visits
+from dealerpulse.operators.briefs import submitted_captures
 from dealerpulse.sources.tables import read_table
 from dealerpulse.streaming import briefs as brief_stream
 from dealerpulse.streaming import invoices, visits as visit_stream
@@ -17,7 +19,7 @@ from oracle import rows_of
 
 def _split(df, folder, parts, order):
     """Write ``df`` in ``parts`` consecutive slices (by ``order``) as separate Parquet files."""
-    ranked = df.withColumn("__part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    ranked = df.withColumn("__part", F.ntile(parts).over(Window.orderBy(order)))
     for p in range(1, parts + 1):
         ranked.filter(F.col("__part") == p).drop("__part").coalesce(1).write.parquet(f"{folder}/part{p:03d}")
 
@@ -76,7 +78,6 @@ def test_brief_invalidation_stream_matches_batch(spark, sf001):
     _stage(f"{work}/slices", inbox, names[1:])
     run_to_end(brief_stream.start_brief_invalidation(spark, inbox, store, out, ck, max_files_per_trigger=1))
     got = rows_of(brief_stream.current_invalidations(spark, out))
-    from dealerpulse.operators.briefs import submitted_captures
     batch = (submitted_captures(changes).join(store.select("dealer_code", "generated_at"), "dealer_code")
              .filter("generated_at < received_at").groupBy("dealer_code")
              .agg(F.max("received_at").alias("last_submitted_at"), F.count(F.lit(1)).alias("captures")))
