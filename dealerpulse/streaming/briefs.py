@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealerpulse.operators.briefs import submitted_captures
 from dealerpulse.sources.schemas import VISIT_CHANGES
-from dealerpulse.streaming.common import parquet_stream, read_batches
+from dealerpulse.streaming.common import compact, fold_latest, parquet_stream
 
 
 def start_brief_invalidation(spark: SparkSession, source_folder: str, brief_store: DataFrame, out_root: str,
@@ -30,7 +30,7 @@ def start_brief_invalidation(spark: SparkSession, source_folder: str, brief_stor
     root = out_root.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/batches/batch={batch_id}")
 
     writer = stale.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -38,10 +38,12 @@ def start_brief_invalidation(spark: SparkSession, source_folder: str, brief_stor
 
 
 def current_invalidations(spark: SparkSession, out_root: str) -> DataFrame:
-    batches = read_batches(spark, out_root.rstrip("/"))
-    if batches is None:
+    """Per dealer the latest counted capture time and the number of counted captures."""
+    folded = fold_latest(spark, out_root, ["dealer_code"], ["last_submitted_at", "captures"], "batch")
+    if folded is None:
         return spark.createDataFrame([], "dealer_code string, last_submitted_at timestamp, captures bigint")
-    latest = batches.groupBy("dealer_code").agg(
-        F.max_by(F.struct("last_submitted_at", "captures"), F.col("batch")).alias("r")
-    )
-    return latest.select("dealer_code", "r.last_submitted_at", F.col("r.captures").cast("bigint").alias("captures"))
+    return folded.select("dealer_code", "last_submitted_at", F.col("captures").cast("bigint").alias("captures"))
+
+
+def compact_invalidations(spark: SparkSession, out_root: str) -> str | None:
+    return compact(spark, out_root, ["dealer_code"], ["last_submitted_at", "captures"], "batch")

@@ -32,3 +32,54 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
         return spark.read.option("basePath", folder).parquet(f"{folder}/batch=*")
     except AnalysisException:
         return None
+
+
+def fold_latest(spark: SparkSession, root: str, keys: list[str], columns: list[str], order: str) -> DataFrame | None:
+    """Per key the row with the greatest ``order`` over the compacted snapshot and the later batches.
+
+    ``root`` holds ``batches/batch=<id>`` folders written by a stream and,
+    optionally, ``compacted`` snapshots labelled with the last batch id they
+    cover.  None when nothing was written yet.
+    """
+    from pyspark.sql import functions as F
+
+    from dealerpulse.sources import versioned
+
+    base = root.rstrip("/")
+    compacted = versioned.read_current(spark, f"{base}/compacted")
+    label = versioned.current_label(spark, f"{base}/compacted") if compacted is not None else None
+    covered = int(label) if label is not None else -1
+    batches = read_batches(spark, f"{base}/batches")
+    wanted = list(dict.fromkeys([*keys, *columns, order, "batch"]))
+    parts = []
+    if compacted is not None:
+        parts.append(compacted.select(*wanted))
+    if batches is not None:
+        parts.append(batches.filter(F.col("batch") > covered).select(*wanted))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    payload = [c for c in wanted if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(order)).alias("r"))
+    return latest.select(*keys, *[F.col("r")[c].alias(c) for c in payload])
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], columns: list[str], order: str) -> str | None:
+    """Fold all finished batches into a new compacted snapshot labelled with the last batch id.
+
+    Batch folders stay in place and readers skip the covered ones, so a
+    compaction that runs beside the stream never drops a write.
+    """
+    from pyspark.sql import functions as F
+
+    from dealerpulse.sources import versioned
+
+    base = root.rstrip("/")
+    batches = read_batches(spark, f"{base}/batches")
+    if batches is None:
+        return None
+    last = batches.agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    folded = fold_latest(spark, root, keys, columns, order).filter(F.col("batch") <= last)
+    return versioned.write_snapshot(folded, f"{base}/compacted", str(last))

@@ -16,13 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealerpulse.functions.exprs import amount, money
 from dealerpulse.sources.schemas import INVOICE_LINES
-from dealerpulse.streaming.common import parquet_stream, read_batches
+from dealerpulse.streaming.common import compact, fold_latest, parquet_stream
 
 
 def start_invoice_monthly_totals(spark: SparkSession, source_folder: str, out_root: str, checkpoint: str,
                                  glob: str | None = None, max_files_per_trigger: int | None = None,
                                  copy_horizon: str = "30 days", available_now: bool = True) -> StreamingQuery:
-    """Start the stream; each micro-batch writes the months it changed under ``out_root/batch=<id>``."""
+    """Start the stream; each micro-batch writes the months it changed under ``out_root/batches/batch=<id>``."""
     lines = parquet_stream(spark, source_folder, INVOICE_LINES, glob, max_files_per_trigger)
     unique = lines.withWatermark("loaded_at", copy_horizon).dropDuplicates(["line_id", "loaded_at"])
     totals = (
@@ -34,7 +34,7 @@ def start_invoice_monthly_totals(spark: SparkSession, source_folder: str, out_ro
     root = out_root.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/batches/batch={batch_id}")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -43,11 +43,13 @@ def start_invoice_monthly_totals(spark: SparkSession, source_folder: str, out_ro
 
 def current_monthly_totals(spark: SparkSession, out_root: str) -> DataFrame:
     """Per (dealer, month) the totals from the newest batch that updated it."""
-    batches = read_batches(spark, out_root.rstrip("/"))
-    if batches is None:
+    folded = fold_latest(spark, out_root, ["dealer_code", "invoice_month"], ["sales", "lines"], "batch")
+    if folded is None:
         return spark.createDataFrame([], "dealer_code string, invoice_month date, sales decimal(18,2), lines bigint")
-    latest = batches.groupBy("dealer_code", "invoice_month").agg(
-        F.max_by(F.struct("sales", "lines"), F.col("batch")).alias("r")
-    )
-    return latest.select("dealer_code", "invoice_month", money(F.col("r.sales")).alias("sales"),
-                         F.col("r.lines").cast("bigint").alias("lines"))
+    return folded.select("dealer_code", "invoice_month", money(F.col("sales")).alias("sales"),
+                         F.col("lines").cast("bigint").alias("lines"))
+
+
+def compact_monthly_totals(spark: SparkSession, out_root: str) -> str | None:
+    """Fold finished batches into a compacted snapshot of the totals."""
+    return compact(spark, out_root, ["dealer_code", "invoice_month"], ["sales", "lines"], "batch")

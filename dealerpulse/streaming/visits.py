@@ -1,10 +1,11 @@
 """Visit-form changelog applied continuously to the visit and capture tables.
 
 Each micro-batch is folded to its last write per key (``upsert_visits``) and
-written under ``records/batch=<id>/target=<visit|capture>``; invalid bodies go
-to ``quarantine`` and submitted captures to ``brief_invalidations``.  The
-current tables are the greatest-``seq`` record per key over all batches, so
-late writes never override newer ones and replays are harmless.
+written under ``records/batches/batch=<id>/target=<visit|capture>``; invalid
+bodies go to ``quarantine`` and submitted captures to ``brief_invalidations``.
+The current tables are the greatest-``seq`` record per key over the latest
+compaction and the batches after it, so late writes never override newer
+ones and replays are harmless.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealerpulse.operators import briefs, visits
 from dealerpulse.sources.schemas import VISIT_CHANGES
-from dealerpulse.streaming.common import parquet_stream, read_batches
+from dealerpulse.streaming.common import compact, fold_latest, parquet_stream
 
 KEY = ("target", "dealer_code", "visit_id")
 
@@ -29,7 +30,7 @@ def start_visit_changes_stream(spark: SparkSession, source_folder: str, table_ro
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         visits.upsert_visits(batch).write.mode("overwrite").partitionBy("target").parquet(
-            f"{root}/records/batch={batch_id}"
+            f"{root}/records/batches/batch={batch_id}"
         )
         visits.rejected_writes(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         briefs.submitted_captures(batch).write.mode("overwrite").parquet(f"{root}/brief_invalidations/batch={batch_id}")
@@ -41,13 +42,23 @@ def start_visit_changes_stream(spark: SparkSession, source_folder: str, table_ro
     return writer.start()
 
 
+RECORD_VALUES = [c for c in visits.RECORD_COLUMNS if c not in KEY]
+
+
 def current_visit_records(spark: SparkSession, table_root: str) -> DataFrame:
-    """The visit and capture tables now: per key the record with the greatest seq over all batches."""
-    batches = read_batches(spark, f"{table_root.rstrip('/')}/records")
-    cols = [c for c in visits.RECORD_COLUMNS if c not in KEY]
-    if batches is None:
+    """The visit and capture tables now: per key the record with the greatest seq.
+
+    Reads the latest compacted snapshot (if any) plus the micro-batches
+    written after it, so a read does not grow with the stream's age.
+    """
+    folded = fold_latest(spark, f"{table_root.rstrip('/')}/records", list(KEY), RECORD_VALUES, "seq")
+    if folded is None:
         return spark.createDataFrame([], "target string, dealer_code string, visit_id string, status string, "
                                          "form_type string, visit_date string, updated_at string, submitted_by string, "
                                          "recommendation_id string, form_data string, seq bigint")
-    latest = batches.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.col("seq")).alias("r"))
-    return latest.select(*KEY, *[F.col("r")[c].alias(c) for c in cols])
+    return folded.select(*visits.RECORD_COLUMNS)
+
+
+def compact_visit_records(spark: SparkSession, table_root: str) -> str | None:
+    """Fold the finished micro-batches of the visit tables into a new compacted snapshot."""
+    return compact(spark, f"{table_root.rstrip('/')}/records", list(KEY), RECORD_VALUES, "seq")

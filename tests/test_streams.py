@@ -40,11 +40,14 @@ def test_visit_stream_survives_restart(spark, sf001):
     inbox, ck, root = f"{work}/inbox", f"{work}/ck", f"{work}/tables"
     _stage(f"{work}/slices", inbox, names[:2])
     run_to_end(visit_stream.start_visit_changes_stream(spark, inbox, root, ck, max_files_per_trigger=1))
+    visit_stream.compact_visit_records(spark, root)
     _stage(f"{work}/slices", inbox, names[2:])
     run_to_end(visit_stream.start_visit_changes_stream(spark, inbox, root, ck, max_files_per_trigger=1))
     run_to_end(visit_stream.start_visit_changes_stream(spark, inbox, root, ck, max_files_per_trigger=1))
     got = rows_of(visit_stream.current_visit_records(spark, root))
     want = rows_of(visits.upsert_visits(changes))
+    visit_stream.compact_visit_records(spark, root)
+    assert sorted(rows_of(visit_stream.current_visit_records(spark, root))[1], key=str) == sorted(got[1], key=str)
     assert got[0] == want[0]
     assert sorted(got[1], key=str) == sorted(want[1], key=str)
 
@@ -57,6 +60,7 @@ def test_invoice_stream_counts_each_line_once(spark, sf001):
     inbox, ck, out = f"{work}/inbox", f"{work}/ck", f"{work}/out"
     _stage(f"{work}/slices", inbox, names[:3])
     run_to_end(invoices.start_invoice_monthly_totals(spark, inbox, out, ck, max_files_per_trigger=1))
+    invoices.compact_monthly_totals(spark, out)
     _stage(f"{work}/slices", inbox, names[3:])
     run_to_end(invoices.start_invoice_monthly_totals(spark, inbox, out, ck, max_files_per_trigger=1))
     got = rows_of(invoices.current_monthly_totals(spark, out))
@@ -75,6 +79,7 @@ def test_brief_invalidation_stream_matches_batch(spark, sf001):
     inbox, ck, out = f"{work}/inbox", f"{work}/ck", f"{work}/out"
     _stage(f"{work}/slices", inbox, names[:1])
     run_to_end(brief_stream.start_brief_invalidation(spark, inbox, store, out, ck, max_files_per_trigger=1))
+    brief_stream.compact_invalidations(spark, out)
     _stage(f"{work}/slices", inbox, names[1:])
     run_to_end(brief_stream.start_brief_invalidation(spark, inbox, store, out, ck, max_files_per_trigger=1))
     got = rows_of(brief_stream.current_invalidations(spark, out))
