@@ -137,7 +137,8 @@ def _run(spark: SparkSession, source: str, as_of: date = config.AS_OF) -> KpiRun
 
 
 def _brief_inputs(spark: SparkSession, source: str, run_date: str = config.RUN_DATE) -> BriefInputs:
-    return BriefInputs(_run(spark, source), run_date, _t(spark, source, "visit_changes"), _t(spark, source, "kpi_metadata"))
+    return BriefInputs(_run(spark, source), run_date, _t(spark, source, "visit_changes"), _t(spark, source, "kpi_metadata"),
+                       new_work_dir(spark, "sections"))
 
 
 def build_basket_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -266,7 +267,7 @@ def index_by_dealer(spark: SparkSession, source: str) -> DataFrame:
 
 def _profiles(spark: SparkSession, source: str, as_of: date = config.AS_OF, run_date: str = config.RUN_DATE) -> DataFrame:
     run = _run(spark, source, as_of)
-    return profiles.dealer_profiles(run.sections(), run_date, run.mom_long())
+    return kpi_run.written_profiles(spark, run, new_work_dir(spark, "sections"), run_date)
 
 
 def dealer_profiles(spark: SparkSession, source: str) -> DataFrame:
@@ -304,7 +305,7 @@ def segment_alerts(spark: SparkSession, source: str) -> DataFrame:
 def dealer_alert_board(spark: SparkSession, source: str) -> DataFrame:
     run = _run(spark, source)
     return alerts.dealer_alert_board(
-        profiles.dealer_profiles(run.sections(), config.RUN_DATE, run.mom_long()),
+        kpi_run.written_profiles(spark, run, new_work_dir(spark, "sections"), config.RUN_DATE),
         alerts.segment_alerts(run.section("abc_segmentation")),
         alerts.target_alerts(run.section("sale_revenue_vs_target")),
         alerts.decline_alerts(run.mom_long()),

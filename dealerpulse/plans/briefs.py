@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.operators import benchmarks, briefs, profiles, segmentation, visits
-from dealerpulse.plans.kpi_run import KpiRun
+from dealerpulse.plans.kpi_run import KpiRun, written_profiles
 from dealerpulse.sources import versioned
 from dealerpulse.sources.tables import SalesTables
 
@@ -19,8 +19,10 @@ from dealerpulse.sources.tables import SalesTables
 class BriefInputs:
     """Everything a visit brief needs, built lazily for one reporting date."""
 
-    def __init__(self, run: KpiRun, run_date: str, changes: DataFrame, metadata: DataFrame) -> None:
+    def __init__(self, run: KpiRun, run_date: str, changes: DataFrame, metadata: DataFrame,
+                 sections_folder: str | None = None) -> None:
         self.run = run
+        self.sections_folder = sections_folder
         self.run_date = run_date
         self.changes = changes
         self.metadata = metadata
@@ -28,7 +30,11 @@ class BriefInputs:
 
     def profiles(self) -> DataFrame:
         if self._profiles is None:
-            self._profiles = profiles.dealer_profiles(self.run.sections(), self.run_date, self.run.mom_long())
+            if self.sections_folder is not None:
+                self._profiles = written_profiles(self.run.t.lines.sparkSession, self.run, self.sections_folder,
+                                                  self.run_date)
+            else:
+                self._profiles = profiles.dealer_profiles(self.run.sections(), self.run_date, self.run.mom_long())
         return self._profiles
 
     def peers(self) -> DataFrame:
@@ -67,7 +73,7 @@ def visit_brief_refresh(spark: SparkSession, tables: SalesTables, brief_store: D
 
     Returns ``(dealer_code, stale_reason, peer_match, has_last_visit)``.
     """
-    inputs = BriefInputs(KpiRun(tables, as_of, scope), run_date, changes, metadata)
+    inputs = BriefInputs(KpiRun(tables, as_of, scope), run_date, changes, metadata, f"{out_root.rstrip('/')}/sections")
     stale = briefs.stale_briefs(inputs.profiles(), brief_store, changes, run_date)
     path = f"{out_root.rstrip('/')}/brief_context"
     inputs.context(dealers=stale.select("dealer_code")).write.mode("overwrite").parquet(path)
@@ -119,7 +125,7 @@ def profile_store_refresh(spark: SparkSession, tables: SalesTables, store_root:
                           as_of: date = config.AS_OF, scope: Sequence[str] | None = config.SCOPE) -> DataFrame:
     """Merge this run's dealer profiles into the stored profiles (new snapshot); returns the merged store."""
     run = KpiRun(tables, as_of, scope)
-    new = profiles.dealer_profiles(run.sections(), run_date, run.mom_long())
+    new = written_profiles(spark, run, f"{store_root.rstrip('/')}/sections/{run_date}", run_date)
     previous = versioned.read_current(spark, store_root)
     merged = new if previous is None else profiles.upsert_profiles(previous, new)
     path = versioned.write_snapshot(merged, store_root, run_date)

@@ -218,25 +218,17 @@ def run_report(spark: SparkSession, run: KpiRun, ok: Mapping[str, DataFrame], su
     return summaries.report_lines(abc_s, mom_s, yoy_s, tgt)
 
 
-def scheduled_kpi_run(spark: SparkSession, tables: SalesTables, root: str, run_id: str, processed_at: datetime,
-                      as_of: date = config.AS_OF, scope: Sequence[str] | None = config.SCOPE,
-                      run_date: str | None = None, workers: int = 4) -> DataFrame:
-    """Weekday full recompute, published under ``run_id`` below ``root``.
-
-    Each section is written to ``runs/<run_id>/kpi/<section>`` and counted
-    from what was written; a section that raises is recorded as failed and
-    the run goes on.  The sections are independent Spark jobs submitted from
-    ``workers`` threads, after the frames they share are computed once.  Then
-    the summary snapshot and its latest pointer, the upserted profile store
-    and the report lines are written.  Re-running with the same run id
-    replaces that run's outputs only.
+def write_sections(spark: SparkSession, run: KpiRun, folder: str, workers: int = 4,
+                   names: Sequence[str] = SECTIONS) -> tuple[list[tuple[str, str, int]], dict[str, DataFrame], list[str]]:
+    """Write each section to ``folder/<section>`` and read it back.
+
+    Returns (statuses, sections with rows read from what was written, failed
+    names).  Sections are independent jobs submitted from ``workers``
+    threads once the frames they share are computed; a section that raises
+    is reported as failed instead of stopping the others.
     """
-    run = KpiRun(tables, as_of, scope)
-    run_date = run_date or as_of.isoformat()
-    base = f"{root.rstrip('/')}/runs/{run_id}"
-
-    def write_section(name: str) -> tuple[str, str, int, DataFrame | None]:
-        path = f"{base}/kpi/{name}"
+    def write_one(name: str) -> tuple[str, str, int, DataFrame | None]:
+        path = f"{folder.rstrip('/')}/{name}"
         try:
             run.section(name).write.mode("overwrite").parquet(path)
             written = spark.read.parquet(path)
@@ -251,10 +243,36 @@ def scheduled_kpi_run(spark: SparkSession, tables: SalesTables, root: str, run_i
     except Exception as exc:
         log.warning("shared inputs could not be prepared up front: %s", exc)
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        results = list(pool.map(write_section, SECTIONS))
+        results = list(pool.map(write_one, names))
     statuses = [(name, status, n) for name, status, n, _ in results]
     ok = {name: df for name, status, _, df in results if status == "ok"}
     failed = [name for name, status, _, _ in results if status == "failed"]
+    return statuses, ok, failed
+
+
+def written_profiles(spark: SparkSession, run: KpiRun, folder: str, run_date: str, workers: int = 4) -> DataFrame:
+    """Dealer profiles built from sections first written below ``folder`` (lineage cut at the written tables)."""
+    _, ok, _ = write_sections(spark, run, folder, workers)
+    return profiles.dealer_profiles(ok, run_date, run.mom_long() if "mom_decline" in ok else None)
+
+
+def scheduled_kpi_run(spark: SparkSession, tables: SalesTables, root: str, run_id: str, processed_at: datetime,
+                      as_of: date = config.AS_OF, scope: Sequence[str] | None = config.SCOPE,
+                      run_date: str | None = None, workers: int = 4) -> DataFrame:
+    """Weekday full recompute, published under ``run_id`` below ``root``.
+
+    Each section is written to ``runs/<run_id>/kpi/<section>`` and counted
+    from what was written; a section that raises is recorded as failed and
+    the run goes on.  The sections are independent Spark jobs submitted from
+    ``workers`` threads, after the frames they share are computed once.  Then
+    the summary snapshot and its latest pointer, the upserted profile store
+    and the report lines are written.  Re-running with the same run id
+    replaces that run's outputs only.
+    """
+    run = KpiRun(tables, as_of, scope)
+    run_date = run_date or as_of.isoformat()
+    base = f"{root.rstrip('/')}/runs/{run_id}"
+    statuses, ok, failed = write_sections(spark, run, f"{base}/kpi", workers)
     if len(failed) == len(SECTIONS):
         run.release()
         raise RuntimeError("every KPI section failed; nothing was published")
