@@ -457,3 +457,7 @@ def brief_invalidation_stream(spark: SparkSession, source: str) -> DataFrame:
     )
     run_to_end(query)
     return stream_briefs.current_invalidations(spark, f"{work}/stale")
+
+
+def dealer_lifecycle(spark: SparkSession, source: str) -> DataFrame:
+    return rollups.dealer_lifecycle(_t(spark, source, "invoice_lines"), config.AS_OF)

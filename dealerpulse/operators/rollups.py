@@ -9,12 +9,14 @@ the lines never lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerpulse.functions.exprs import amount, money, purchase_amount
 from dealerpulse.functions.frames import unique_lines
+from dealerpulse.functions.months import add_months, month_start
 
 ATTRS = ("country", "dealer_master_country", "region", "dealer_city", "district_area")
 LATEST_ATTRS = ("dealer_master_country", "region", "dealer_city", "district_area")
@@ -89,3 +91,33 @@ def dealer_latest_attrs(lines: DataFrame) -> DataFrame:
             F.col("latest")["invoice_date"].alias("last_invoice_date"),
         )
     )
+
+
+def dealer_lifecycle(lines: DataFrame, as_of: date, new_months: int = 12, lapsed_months: int = 3) -> DataFrame:
+    """Trading life cycle per dealer: first and last invoice month, months with lines, and a status.
+
+    ``new`` when the first invoice month is within the ``new_months`` complete
+    months before as_of; ``lapsed`` when no line falls in the last
+    ``lapsed_months`` complete months; otherwise ``active``.  KPIs zero-fill
+    such dealers, so this tells a reader why a dealer shows no history or no
+    recent sales.  Lines dated on or after as_of's month are ignored.
+    """
+    current = month_start(as_of)
+    months = (
+        lines.filter(F.col("invoice_date").isNotNull() & (F.col("invoice_date") < F.lit(current)))
+        .select("dealer_code", F.trunc("invoice_date", "month").alias("m"))
+        .distinct()
+    )
+    per_dealer = months.groupBy("dealer_code").agg(
+        F.min("m").alias("first_invoice_month"), F.max("m").alias("last_invoice_month"),
+        F.count(F.lit(1)).alias("active_months"),
+    )
+    status = (
+        F.when(F.col("last_invoice_month") < F.lit(add_months(current, -lapsed_months)), "lapsed")
+        .when(F.col("first_invoice_month") >= F.lit(add_months(current, -new_months)), "new")
+        .otherwise("active")
+    )
+    return per_dealer.select(
+        "dealer_code", "first_invoice_month", "last_invoice_month",
+        F.col("active_months").cast("bigint").alias("active_months"), status.alias("status"),
+    )
