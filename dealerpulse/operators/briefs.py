@@ -259,14 +259,20 @@ def submitted_captures(changes: DataFrame) -> DataFrame:
 
 def stale_briefs(profiles: DataFrame, briefs: DataFrame, changes: DataFrame, run_date: str) -> DataFrame:
     """Profiled dealers whose stored brief must be regenerated, with the first reason that applies:
-    ``no_brief``, ``old_run`` or ``new_capture`` (a submitted capture received after the brief)."""
+    ``no_brief``, ``old_run`` or ``new_capture`` (a submitted capture received after the brief).
+
+    Captures are reduced to each dealer's latest receipt before the join, so
+    the join runs on dealer-grain rows whatever a single dealer's share of
+    the changelog.
+    """
     stored = briefs.select(
         "dealer_code", F.col("run_date").alias("stored_run_date"), "generated_at", F.lit(True).alias("has_brief")
     )
+    latest_capture = submitted_captures(changes).groupBy("dealer_code").agg(F.max("received_at").alias("last_capture"))
     newer = (
-        submitted_captures(changes).join(stored, "dealer_code")
-        .filter(F.col("received_at") > F.col("generated_at"))
-        .groupBy("dealer_code").agg(F.lit(True).alias("new_capture"))
+        latest_capture.join(stored, "dealer_code")
+        .filter(F.col("last_capture") > F.col("generated_at"))
+        .select("dealer_code", F.lit(True).alias("new_capture"))
     )
     reason = (
         F.when(F.col("has_brief").isNull(), "no_brief")
