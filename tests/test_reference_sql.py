@@ -21,3 +21,10 @@ def test_matches_reference_on_odd_tables(spark, odd, name):
 @pytest.mark.parametrize("name", CORE)
 def test_matches_reference_at_sf001(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), name, sf001)
+
+
+@pytest.mark.parametrize("name", ["benchmark_by_category", "build_basket_gaps", "high_turnover_low_activity"])
+def test_matches_reference_at_sf01(spark, name):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_same(getattr(jobs, name)(spark, folder), name, folder)
