@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealerpulse.functions.joins import join_null_safe
+
 
 def unique_lines(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Invoice lines with each ``line_id`` once (re-sent copies are identical).
@@ -112,3 +114,48 @@ def listed_label(col: Column, unknown_takes_literal: bool = True) -> Column:
     if not unknown_takes_literal:
         label = F.when(~blank & (col == "Unknown"), F.lit(None).cast("string")).otherwise(label)
     return label
+
+
+def ntile_by(df: DataFrame, tiles: int, value: Column, descending: bool, tie_break: Sequence[Column],
+             partition: Sequence[str] = (), buckets: int = 64, name: str = "tile") -> DataFrame:
+    """Exact ``ntile(tiles)`` over ``value`` (then ``tie_break``), within ``partition``, without a
+    window that holds a whole group in one task.
+
+    The value range of each group is cut into about ``buckets`` contiguous
+    ranges at approximate percentiles; rows are numbered inside their range
+    (a window over one range only), ranges are offset by the counts of the
+    ranges before them, and the tile follows from the global rank with
+    NTILE's rule (sizes differ by at most one, earlier tiles larger).  The
+    cut points only split the key space, so ranks are exact.  ``value`` must
+    not be NULL.
+    """
+    keys = list(partition)
+    probs = [i / buckets for i in range(1, buckets)]
+    keyed = df.withColumn("__o", value).withColumn("__v", value.cast("double"))
+    cuts = keyed.groupBy(*keys).agg(F.percentile_approx("__v", probs, 10000).alias("__cuts"))
+    if keys:
+        keyed = join_null_safe(keyed, cuts, keys)
+    else:
+        keyed = with_scalars(keyed, cuts)
+    if descending:
+        bucket = F.size(F.filter("__cuts", lambda c: F.col("__v") < c))
+        order = [F.col("__o").desc(), *tie_break]
+    else:
+        bucket = F.size(F.filter("__cuts", lambda c: c < F.col("__v")))
+        order = [F.col("__o").asc(), *tie_break]
+    local = keyed.withColumn("__bk", bucket).withColumn(
+        "__rn", F.row_number().over(Window.partitionBy(*keys, "__bk").orderBy(*order))
+    )
+    counts = local.groupBy(*keys, "__bk").agg(F.count(F.lit(1)).alias("__c"))
+    before = Window.partitionBy(*keys).orderBy("__bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *keys, "__bk",
+        F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
+        F.sum("__c").over(Window.partitionBy(*keys)).alias("__n"),
+    )
+    ranked = join_null_safe(local, offsets, [*keys, "__bk"])
+    r, n = F.col("__rn") + F.col("__off"), F.col("__n")
+    q, rem = F.floor(n / tiles), n % tiles
+    big = rem * (q + 1)
+    tile = F.when(r <= big, F.floor((r - 1) / (q + 1)) + 1).otherwise(rem + F.floor((r - big - 1) / q) + 1)
+    return ranked.withColumn(name, tile.cast("int")).drop("__o", "__v", "__cuts", "__bk", "__rn", "__off", "__n")

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.functions.exprs import in_scope, money, ratio_pct, round_half_away
-from dealerpulse.functions.frames import unique_lines
+from dealerpulse.functions.frames import ntile_by, unique_lines
 from dealerpulse.operators.rollups import master_attrs
 
 SEGMENTS = ("A", "B", "C")
@@ -25,21 +25,21 @@ def abc_segmentation(monthly: DataFrame, dealers: DataFrame, as_of: date = confi
     """A/B/C thirds of in-scope dealers by year-to-date sales.
 
     Per dealer the maximum YTD of ``year(as_of)`` (not the latest month), master
-    attributes as per-column maxima, then one ``ntile(3)`` over all in-scope
-    dealers.  The ranking is a global window: it runs on one dealer-grain row
-    per dealer, never on fact rows.
+    attributes as per-column maxima, then an exact three-way tile over all
+    in-scope dealers (``ntile_by``: range-bucketed numbering, so no single task
+    holds every dealer).
     """
     ytd = (
         monthly.filter((F.col("year") == as_of.year) & F.col("sales_actual_YTD").isNotNull())
         .groupBy("dealer_code")
         .agg(F.max("sales_actual_YTD").alias("ytd"))
     )
-    ranked = ytd.join(master_attrs(dealers), "dealer_code", "left").filter(in_scope(F.col("region"), scope))
-    tile = F.ntile(3).over(Window.orderBy(F.col("ytd").desc(), F.col("dealer_code").asc()))
+    scoped = ytd.join(master_attrs(dealers), "dealer_code", "left").filter(in_scope(F.col("region"), scope))
+    ranked = ntile_by(scoped, 3, F.col("ytd"), descending=True, tie_break=[F.col("dealer_code").asc()], name="quantile")
     return ranked.select(
         "dealer_code", "dealer_name", "region", "country", "dealer_city",
         F.round("ytd", 0).cast("decimal(18,0)").alias("ytd_sales_eur"),
-        tile.cast("int").alias("quantile"),
+        "quantile",
     ).withColumn(
         "segment", F.element_at(F.array(*[F.lit(s) for s in SEGMENTS]), F.col("quantile"))
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.functions.exprs import health_tag, in_scope, money, round_half_away
+from dealerpulse.functions.frames import ntile_by
 from dealerpulse.functions.months import Months
 from dealerpulse.operators.rollups import ATTRS, attribute_sets
 
@@ -65,11 +66,12 @@ def purchase_revenue_vs_target(monthly: DataFrame, dealers: DataFrame, lines: Da
     """
     masters = dealers.select("dealer_code", "dealer_name").distinct()
     rows = _versus_target(monthly, masters, lines, as_of, "purchase_actual_MTD", "purchase_target_MTD", attr_sets)
-    order = [F.coalesce(F.col("M1_AchvPct"), F.lit(0.0)).asc(), F.col("dealer_code").asc()]
-    order += [F.col(a).asc_nulls_first() for a in ATTRS] + [F.col("dealer_name").asc_nulls_first()]
-    tile = F.ntile(3).over(Window.partitionBy("country").orderBy(*order))
+    ties = [F.col("dealer_code").asc()] + [F.col(a).asc_nulls_first() for a in ATTRS]
+    ties += [F.col("dealer_name").asc_nulls_first()]
+    tiered = ntile_by(rows, 3, F.coalesce(F.col("M1_AchvPct"), F.lit(0.0)), descending=False, tie_break=ties,
+                      partition=["country"], name="m1_achv_tile")
     return (
-        rows.withColumn("m1_achv_tile", tile.cast("int"))
-        .withColumn("M1_Achievement_Health_Tag", health_tag(F.col("m1_achv_tile")))
+        tiered.withColumn("M1_Achievement_Health_Tag", health_tag(F.col("m1_achv_tile")))
         .filter(in_scope(F.col("region"), scope))
+        .select(*rows.columns, "m1_achv_tile", "M1_Achievement_Health_Tag")
     )

@@ -6,12 +6,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.functions.exprs import amount, health_tag, in_scope, money, ratio_pct, round_half_away
-from dealerpulse.functions.frames import category_list, dated_between, listed_label, unique_lines
+from dealerpulse.functions.frames import category_list, dated_between, listed_label, ntile_by, unique_lines
 from dealerpulse.functions.months import Months, add_months, month_start
 from dealerpulse.operators.rollups import ATTRS, attribute_sets, master_attrs
 
@@ -105,12 +105,9 @@ def revenue_yoy_range(monthly: DataFrame, dealers: DataFrame, as_ofs: Sequence[d
         .join(master_attrs(dealers), "dealer_code", "left")
         .withColumn("pct", pct)
     )
-    tier = F.ntile(3).over(
-        Window.partitionBy("as_of", "country").orderBy(
-            F.coalesce(F.col("pct"), F.lit(-999999.0)).asc(), F.col("dealer_code").asc()
-        )
-    )
-    return scored.withColumn("tile", tier).filter(in_scope(F.col("region"), scope)).select(
+    tiered = ntile_by(scored, 3, F.coalesce(F.col("pct"), F.lit(-999999.0)), descending=False,
+                      tie_break=[F.col("dealer_code").asc()], partition=["as_of", "country"])
+    return tiered.filter(in_scope(F.col("region"), scope)).select(
         "as_of", "dealer_code", "dealer_name", "country", "region", "dealer_city",
         F.month(F.add_months(F.col("as_of"), -1)).cast("int").alias("comparison_month"),
         F.round("cy", 0).cast("decimal(18,0)").alias("current_year_sales_eur"),
@@ -165,11 +162,13 @@ def comp_customer_count(lines: DataFrame, as_of: date = config.AS_OF, scope: Seq
     )
     cyc, lyc = F.col("current_month_customer_count"), F.col("last_year_same_month_customer_count")
     growth = F.when(lyc > 0, round_half_away(ratio_pct(cyc - lyc, lyc), 2))
-    order = [F.coalesce(F.col("growth_degrowth_pct"), F.lit(-999999.0)).asc(), F.col("dealer_code").asc()]
-    order += [F.col(a).asc_nulls_first() for a in ATTRS]
-    tier = F.ntile(3).over(Window.partitionBy("country").orderBy(*order))
+    ties = [F.col("dealer_code").asc()] + [F.col(a).asc_nulls_first() for a in ATTRS]
+    tiered = ntile_by(rows.withColumn("growth_degrowth_pct", growth), 3,
+                      F.coalesce(F.col("growth_degrowth_pct"), F.lit(-999999.0)), descending=False,
+                      tie_break=ties, partition=["country"])
     return (
-        rows.withColumn("growth_degrowth_pct", growth)
-        .withColumn("customer_growth_health_tag", health_tag(tier))
+        tiered.withColumn("customer_growth_health_tag", health_tag(F.col("tile")))
         .filter(in_scope(F.col("region"), scope))
+        .select("dealer_code", *ATTRS, "current_month_customer_count", "last_year_same_month_customer_count",
+                "growth_degrowth_pct", "customer_growth_health_tag")
     )
