@@ -48,6 +48,20 @@ def dated_between(lines: DataFrame, *ranges: tuple) -> DataFrame:
     return out if month_cond is None else out.filter(month_cond)
 
 
+def numbered(df: DataFrame, key: Column, columns: Sequence[str], name: str = "rank") -> DataFrame:
+    """Rows of a tiny frame (a top-k result) numbered 1.. in ascending ``key`` order.
+
+    One aggregation collects the rows into a sorted array and ``posexplode``
+    numbers them; ``key`` is usually a struct (negate numbers for descending
+    order; NULL fields sort first).
+    """
+    rows = df.agg(F.array_sort(F.collect_list(F.struct(key.alias("k"), F.struct(*[F.col(c) for c in columns]).alias("r"))))
+                  .alias("a"))
+    return rows.select(F.posexplode("a").alias("pos", "e")).select(
+        (F.col("pos") + 1).cast("int").alias(name), *[F.col("e.r")[c].alias(c) for c in columns]
+    )
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
@@ -147,13 +161,23 @@ def ntile_by(df: DataFrame, tiles: int, value: Column, descending: bool, tie_bre
         "__rn", F.row_number().over(Window.partitionBy(*keys, "__bk").orderBy(*order))
     )
     counts = local.groupBy(*keys, "__bk").agg(F.count(F.lit(1)).alias("__c"))
-    before = Window.partitionBy(*keys).orderBy("__bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *keys, "__bk",
-        F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
-        F.sum("__c").over(Window.partitionBy(*keys)).alias("__n"),
-    )
-    ranked = join_null_safe(local, offsets, [*keys, "__bk"])
+    if keys:
+        before = Window.partitionBy(*keys).orderBy("__bk").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(
+            *keys, "__bk",
+            F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
+            F.sum("__c").over(Window.partitionBy(*keys)).alias("__n"),
+        )
+        ranked = join_null_safe(local, offsets, [*keys, "__bk"])
+    else:
+        # At most `buckets` counts: prefix sums over one sorted array.
+        arr = counts.agg(F.array_sort(F.collect_list(F.struct("__bk", "__c"))).alias("__a"))
+        offsets = arr.select(F.posexplode("__a").alias("__p", "__e"), "__a").select(
+            F.col("__e.__bk").alias("__bk"),
+            F.aggregate(F.slice("__a", 1, F.col("__p")), F.lit(0).cast("long"), lambda acc, x: acc + x["__c"]).alias("__off"),
+            F.aggregate("__a", F.lit(0).cast("long"), lambda acc, x: acc + x["__c"]).alias("__n"),
+        )
+        ranked = local.join(F.broadcast(offsets), "__bk")
     r, n = F.col("__rn") + F.col("__off"), F.col("__n")
     q, rem = F.floor(n / tiles), n % tiles
     big = rem * (q + 1)

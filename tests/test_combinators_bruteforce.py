@@ -97,3 +97,24 @@ def test_last_visit_digest_fields(spark, sf001):
         assert g["overall_status"] == form.get("overall_status")
         assert g["competitor_note"] == (comp.get("comment") if comp.get("observed") is True else "None observed")
         assert g["actions"] == ("; ".join(actions) if actions else "None recorded")
+
+
+def test_report_ranked_sections(spark, sf001):
+    report = {(r["section"], r["rank"]): r for r in jobs.report_lines(spark, sf001).collect()}
+    rated = [r for r in jobs.sale_revenue_vs_target(spark, sf001).collect() if r["M1_AchvPct"] is not None]
+
+    def subject(r):
+        return r["dealer_name"] if r["dealer_name"] is not None else r["dealer_code"]
+
+    best = sorted(rated, key=lambda r: (-r["M1_AchvPct"], r["dealer_code"], subject(r)))[:5]
+    worst = sorted(rated, key=lambda r: (r["M1_AchvPct"], r["dealer_code"], subject(r)))[:5]
+    for section, rows in (("best_achievers", best), ("worst_achievers", worst)):
+        for i, r in enumerate(rows, 1):
+            got = report[(section, i)]
+            assert (got["subject"], got["value"]) == (subject(r), r["M1_AchvPct"])
+            assert got["text"].startswith(f"{i}. ")
+    mom = jobs.summarize_mom(spark, sf001).collect()
+    for r in mom:
+        if r["rank"] is not None:
+            assert report[("top_decliners", r["rank"])]["subject"] == r["dealer_code"]
+    assert report[("totals", 1)]["value"] == jobs.abc_segmentation(spark, sf001).count()
