@@ -65,11 +65,14 @@ def numbered(df: DataFrame, key: Column, columns: Sequence[str], name: str = "ra
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    The right side is a global aggregate, so it has exactly one row and is
-    broadcast; the join is an equi-join on a constant key.
+    The aggregate becomes a scalar subquery: Spark computes it once and
+    inlines the value, so there is no join (and no cross join) at all.
     """
-    key = "__one"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
+    names = one_row.columns
+    packed = one_row.select(F.struct(*[F.col(c) for c in names])).scalar()
+    return df.withColumn("__scalars", packed).select(
+        *[F.col(f"`{c}`") for c in df.columns], *[F.col("__scalars")[c].alias(c) for c in names]
+    )
 
 
 def pick_first(df: DataFrame, keys: Sequence[str], rank: str, tie_break: str, columns: Sequence[str],
