@@ -1,9 +1,11 @@
-"""Frame-level helpers: de-duplication, per-key picks and category lists.
+"""Frame-level helpers: de-duplication, date windows, per-key picks, exact
+tiles, one-row totals and the category list.
 
 Per-key picks are aggregations (``max_by`` / ``min_by`` with partial,
 map-side aggregation), never windows partitioned by dealer: one dealer may
 hold a large share of all rows, and a window would sort all of them in one
-task.
+task.  For the same reason tiles are numbered inside value ranges
+(``ntile_by``) rather than over a whole group.
 """
 
 from __future__ import annotations
