@@ -159,7 +159,7 @@ def combine_results(spark: SparkSession, sections: Mapping[str, DataFrame | None
     failed = sorted(set(failures) & set(names))
     if len(failed) == len(names):
         raise RuntimeError("every KPI section failed; nothing to combine")
-    base = spark.createDataFrame([(n,) for n in names], "section string")
+    base = spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("section"))
     counts = section_counts({n: sections.get(n) for n in names if n not in failed})
     if counts is not None:
         base = base.join(counts, "section", "left")
