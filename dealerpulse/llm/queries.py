@@ -20,7 +20,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     """A tokenizer's description, from the folder that TOKENIZER_DIR names."""
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
@@ -38,7 +38,7 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and read every document's ids back from them."""
     work = new_work_dir(spark, "token-files")
-    return token_files.read_token_files(token_files.write_token_files(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), work, END_ID))
+    return token_files.read_token_files(token_files.write_token_files(_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), work, END_ID))
 
 
 def toxic_documents(spark: SparkSession, folder: str, toxic_from: float = 0.7) -> DataFrame:
@@ -51,7 +51,7 @@ def toxic_documents(spark: SparkSession, folder: str, toxic_from: float = 0.7) -
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 ids."""
-    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID)
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), END_ID)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

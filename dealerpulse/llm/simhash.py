@@ -54,18 +54,16 @@ def fingerprints(documents: DataFrame, shingle: int = 3, id_col: str = "doc_id",
 def near_fingerprints(nodes: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links ``a`` > ``b`` between rows (node, fingerprint) of different fingerprints within ``max_bits``."""
     parts = max(2, max_bits // 2 + 1)
-    even = F.lit(0x5555555555555555)
-    counts = F.col("fingerprint").bitwiseAND(even) + F.shiftrightunsigned("fingerprint", 1).bitwiseAND(even)
     cells, near = [], []
     for part in range(parts):
         first, last = SEGMENTS * part // parts, SEGMENTS * (part + 1) // parts
-        cell = F.shiftrightunsigned("counts", 2 * first).bitwiseAND(F.lit((1 << 2 * (last - first)) - 1))
+        lower = F.lit(0x5555555555555555 >> 64 - 2 * (last - first)).cast("long")
+        cell = F.shiftrightunsigned("fingerprint", 2 * first).bitwiseAND(lower) + F.shiftrightunsigned("fingerprint", 2 * first + 1).bitwiseAND(lower)
         cells.append(F.struct(F.lit(part).alias("part"), cell.alias("cell")))
         steps = [0, *(1 << 2 * i for i in range(last - first))] if max_bits else [0]
         near += [F.struct(F.lit(part).alias("part"), (cell + F.lit(step).cast("long")).alias("cell"), F.lit(step == 0).alias("same")) for step in steps]
-    split = nodes.select("node", "fingerprint", counts.alias("counts"))
-    here = split.select(F.col("node").alias("x"), F.col("fingerprint").alias("fx"), F.inline(F.array(*cells)))
-    there = split.select(F.col("node").alias("y"), F.col("fingerprint").alias("fy"), F.inline(F.array(*near)))
+    here = nodes.select(F.col("node").alias("x"), F.col("fingerprint").alias("fx"), F.inline(F.array(*cells)))
+    there = nodes.select(F.col("node").alias("y"), F.col("fingerprint").alias("fy"), F.inline(F.array(*near)))
     close = (F.bit_count(F.col("fx").bitwiseXOR(F.col("fy"))) <= max_bits) & (~F.col("same") | (F.col("x") > F.col("y")))
     found = here.join(there, ["part", "cell"]).where(close)
     return found.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
