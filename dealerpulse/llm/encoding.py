@@ -42,7 +42,7 @@ class WordEncoder:
     tokens read as ordinary text.  At most ``limit`` words are remembered.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 400_000):
+    def __init__(self, tokenizer_json: str, limit: int = 1_600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -113,7 +113,7 @@ class WordEncoder:
     def _other(self, piece: str) -> bytes:
         """The ids of a piece as it stands."""
         if piece not in self.others:
-            if len(self.others) > self.limit // 4:
+            if len(self.others) > self.limit // 16:
                 self.others.clear()
             self.others[piece] = self._whole([piece])[0]
         return self.others[piece]
