@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 
 #: A run of white space but for its last character, or a word with the white space character before it.
@@ -20,10 +21,10 @@ STEM_AND_MARKS = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?*#$%&|)]
 LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 #: Byte-level vocabularies write a byte as the printable Latin-1 character of that code; the others follow from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_CHARS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+OTHERS = [byte for byte in range(256) if byte not in PRINTABLE]
+BYTE_CHARS = "".join(chr(byte if byte in PRINTABLE else 256 + OTHERS.index(byte)) for byte in range(256))
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 CHUNK_CHARS = 1 << 20
-SPACE = chr(BYTE_CHARS[32])
 
 
 def _chunks(text: str) -> Iterator[str]:
@@ -104,11 +105,8 @@ class WordEncoder:
     def _word(self, letters: str) -> bytes:
         """The ids of a word of letters after a space, straight from the merges."""
         text = letters.lower() if self.drops_space else f" {letters}"
-        if text.isascii():
-            text = text.replace(" ", SPACE)
-        else:
-            text = text.encode().decode("latin-1").translate(BYTE_CHARS)
-        return array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
+        merged = self.model.tokenize(charmap_decode(text.encode(), "strict", BYTE_CHARS)[0])
+        return array("I", [token.id for token in merged]).tobytes()
 
     def _other(self, piece: str) -> bytes:
         """The ids of a piece as it stands."""

@@ -119,6 +119,8 @@ def replace_private(documents: DataFrame, key: str, id_col: str = "doc_id", text
     given = assign_surrogates(entities, key)
     swaps = (places.join(given, "value").groupBy("text_hash", "text_length")
              .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]).alias("surrogates")))
+    # A stored table can be split where thousands of documents have one text; an aggregate cannot.
+    swaps = materialise(swaps, "swaps")
     between = F.split(text, ENTITY, -1)
     filled = F.array_join(F.flatten(F.zip_with(between, "surrogates", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     joined = documents.withColumns({"text_hash_": F.xxhash64(text), "text_length_": F.length(text)}).join(
