@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from dealerpulse.llm.encoding import worker_encoder
 from dealerpulse.llm.storage import materialise
 
+#: Pieces are passed on after so many documents, which bounds what a task holds of their ids.
+BATCH_DOCUMENTS = 250
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task int, nth long"
 
 
@@ -97,16 +99,18 @@ def cut_documents(documents: DataFrame, tokenizer_json: str, end_id: int, capaci
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, task, seen = worker_encoder(tokenizer.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
         end = np.array([end_id], "<u4").tobytes()
+        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "nth", *["ids"] * with_ids]
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode([text])[0] + end
-                for at in range(0, len(ids), 4 * capacity):
-                    piece = ids[at:at + 4 * capacity]
-                    length = len(piece) // 4
-                    rows.append((doc_id, at // 4, length, zlib.crc32(piece), len(ids) // 4, task, seen[length], *([np.frombuffer(piece, "<i4")] * with_ids)))
-                    seen[length] += 1
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "nth", *["ids"] * with_ids]).astype({"doc_id": "Int64"})
+            for first in range(0, len(batch), BATCH_DOCUMENTS):
+                part, rows = batch[first:first + BATCH_DOCUMENTS], []
+                for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
+                    ids = encoder.encode([text])[0] + end
+                    for at in range(0, len(ids), 4 * capacity):
+                        piece = ids[at:at + 4 * capacity]
+                        length = len(piece) // 4
+                        rows.append((doc_id, at // 4, length, zlib.crc32(piece), len(ids) // 4, task, seen[length], *([np.frombuffer(piece, "<i4")] * with_ids)))
+                        seen[length] += 1
+                yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(cut, PIECE_SCHEMA + ", ids array<int>" * with_ids)
