@@ -109,19 +109,30 @@ def fit(texts: list[set[bytes]], labels: list[int], least_texts: int = 5, l1: fl
     w, ahead, bias, momentum = np.zeros(len(chosen)), np.zeros(len(chosen)), float(np.log((share + 1e-3) / (1 - share + 1e-3))), 1.0
     scale = 1 / (np.bincount(col, minlength=len(chosen)) + 1.0) ** 0.5
     n_rows = max(len(y), 1)
-    rate = 4 * n_rows / max(np.bincount(row, scale[col] ** 2, minlength=n_rows).max(initial=1) * 8, 1)
+
+    def margins(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, w[col] * scale[col], minlength=len(y))
+
+    def slopes(errors: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """Slope of the loss, from each text's error, and of the penalty on changes."""
+        change = np.bincount(new[0], w[new[1]] * scale[new[1]], minlength=len(times)) - np.bincount(gone[0], w[gone[1]] * scale[gone[1]], minlength=len(times))
+        pull = swap_penalty * times * change
+        total = np.bincount(col, errors[row], minlength=len(w)) + np.bincount(new[1], pull[new[0]], minlength=len(w)) - np.bincount(gone[1], pull[gone[0]], minlength=len(w))
+        return total * scale / n_rows
+
+    probe, steepest = np.ones(len(chosen)), 1.0
+    for _ in range(30):  # power iteration: the largest curvature bounds the step
+        probe = probe / max(np.linalg.norm(probe), 1e-12)
+        probe = slopes(margins(probe) / 4, probe)
+        steepest = np.linalg.norm(probe)
+    rate = 1 / max(1.2 * steepest, 1e-9)
     for _ in range(steps):  # accelerated proximal gradient, features scaled by how rare they are
-        margin = bias + np.bincount(row, ahead[col] * scale[col], minlength=len(y))
-        error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - y
-        slope = np.bincount(col, error[row], minlength=len(chosen)) * scale / n_rows
-        change = np.bincount(new[0], ahead[new[1]] * scale[new[1]], minlength=len(times)) - np.bincount(gone[0], ahead[gone[1]] * scale[gone[1]], minlength=len(times))
-        pull = swap_penalty * times * change / n_rows
-        slope += (np.bincount(new[1], pull[new[0]], minlength=len(chosen)) - np.bincount(gone[1], pull[gone[0]], minlength=len(chosen))) * scale
-        step = ahead - rate * slope
+        errors = 1 / (1 + np.exp(-np.clip(bias + margins(ahead), -50, 50))) - y
+        step = ahead - rate * slopes(errors, ahead)
         after = np.sign(step) * np.maximum(np.abs(step) - rate * l1, 0)
         momentum, last = (1 + (1 + 4 * momentum**2) ** 0.5) / 2, momentum
         ahead, w = after + (last - 1) / momentum * (after - w), after
-        bias -= error.mean() if len(y) else 0
+        bias -= errors.mean() if len(y) else 0
     return ToxicityModel({f: float(w[i] * scale[i]) for f, i in column.items() if w[i]}, bias)
 
 
