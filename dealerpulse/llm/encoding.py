@@ -12,7 +12,7 @@ import json
 import re
 from array import array
 from codecs import charmap_decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 #: A run of white space but for its last character, or a word with the white space character before it.
 RUNS = re.compile(r"[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]?[\S\x1c-\x1f]+")
@@ -36,6 +36,18 @@ def _chunks(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+class WordIds(dict):
+    """Remembers the ids of words; ``learn`` gives those of a new one."""
+
+    def __init__(self, learn: Callable[[str], bytes | None]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes | None:
+        self[word] = ids = self.learn(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with a tokenizer of the ``tokenizers`` library.
 
@@ -43,14 +55,14 @@ class WordEncoder:
     tokens read as ordinary text.  At most ``limit`` words are remembered.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 1_600_000):
+    def __init__(self, tokenizer_json: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.limit = limit
-        self.words: dict[str, bytes | None] = {}
+        self.words = WordIds(self._learn)
         self.others: dict[str, bytes] = {}
         spec = json.loads(tokenizer_json)
         split, normalizer = spec.get("pre_tokenizer") or {}, spec.get("normalizer") or {}
@@ -77,30 +89,26 @@ class WordEncoder:
             head = self._other(start) if start else b""
         if len(self.words) > self.limit:
             self.words.clear()
-        if new := set(pieces).difference(self.words):
-            self._learn(new)
         try:
             return head + b"".join(map(self.words.__getitem__, pieces))
         except TypeError:  # white space that belongs together lies between the words
             return b"".join(map(self._other, RUNS.findall(text)))
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``, each standing after a space, or starting with its own line break.
+    def _learn(self, word: str) -> bytes | None:
+        """The ids of a word that stands after a space, or starts with its own line break.
 
-        A word with trailing marks has the ids of the word and then those of the marks.
+        A word with trailing marks has the ids of the word and then those of the marks.  White space that would
+        join what stands before it gives None.
         """
-        marked = {word: found.groups() for word in words if (found := STEM_AND_MARKS.fullmatch(word))}
-        plain = words.difference(marked).union(stem for stem, _ in marked.values()).difference(self.words)
-        letters = {word for word in plain if LETTERS.fullmatch(word)}
-        self.words.update({word: self._word(word) for word in letters})
-        plain -= letters
-        if self.keeps_space:
-            loose = {word for word in plain if not word or word == "\n" or word[word[0] == "\n":][:1].isspace()}
-            self.words.update(dict.fromkeys(loose))
-            plain -= loose
-        texts = [word if self.drops_space or word[0] == "\n" else f" {word}" for word in plain]
-        self.words.update(zip(plain, self._whole(texts), strict=True))
-        self.words.update({word: self.words[stem] + self._other(marks) for word, (stem, marks) in marked.items()})
+        if LETTERS.fullmatch(word):
+            return self._word(word)
+        if marked := STEM_AND_MARKS.fullmatch(word):
+            return self.words[marked[1]] + self._other(marked[2])
+        if self.drops_space:
+            return self._other(word)
+        if not word or word == "\n" or word[word[0] == "\n":][:1].isspace():
+            return None
+        return self._whole([word if word[0] == "\n" else f" {word}"])[0]
 
     def _word(self, letters: str) -> bytes:
         """The ids of a word of letters after a space, straight from the merges."""
