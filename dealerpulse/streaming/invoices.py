@@ -1,11 +1,9 @@
 """Dealer-month sales maintained from invoice lines arriving as a stream.
 
-Re-sent copies are exact (same ``line_id`` and ``loaded_at``), so they are
-dropped by a streaming de-duplication on ``(line_id, loaded_at)`` whose state
-is bounded by a watermark on ``loaded_at``; a copy arriving after the
-watermark has passed is late and dropped, which is also right.  The monthly
-totals are an update-mode aggregation without an event-time bound, so late
-invoice dates keep updating their month, however old.
+Each micro-batch stores its lines by invoice month and computes the months it
+touches again from all lines stored for them, each ``line_id`` once.  Re-sent
+copies are exact, so they fall into the same month, and a line counts however
+late it or its copy arrives.  The query itself keeps no state.
 """
 
 from __future__ import annotations
@@ -21,22 +19,24 @@ from dealerpulse.streaming.common import compact, fold_latest, parquet_stream
 
 def start_invoice_monthly_totals(spark: SparkSession, source_folder: str, out_root: str, checkpoint: str,
                                  glob: str | None = None, max_files_per_trigger: int | None = None,
-                                 copy_horizon: str = "30 days", available_now: bool = True) -> StreamingQuery:
+                                 available_now: bool = True) -> StreamingQuery:
     """Start the stream; each micro-batch writes the months it changed under ``out_root/batches/batch=<id>``."""
     lines = parquet_stream(spark, source_folder, INVOICE_LINES, glob, max_files_per_trigger)
-    unique = lines.withWatermark("loaded_at", copy_horizon).dropDuplicates(["line_id", "loaded_at"])
-    totals = (
-        unique.filter(F.col("invoice_date").isNotNull())
-        .withColumn("invoice_month", F.trunc("invoice_date", "month"))
-        .groupBy("dealer_code", "invoice_month")
-        .agg(F.sum(amount()).alias("sales"), F.count(F.lit(1)).alias("lines"))
-    )
     root = out_root.rstrip("/")
+    stored_schema = "line_id bigint, dealer_code string, net_amount decimal(18,2), sales_actual decimal(18,2), batch bigint, invoice_month date"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batches/batch={batch_id}")
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        own = batch.sparkSession
+        month = F.trunc("invoice_date", "month").alias("invoice_month")
+        new = batch.filter(F.col("invoice_date").isNotNull()).select("line_id", "dealer_code", "net_amount", "sales_actual", month)
+        new.write.mode("overwrite").partitionBy("invoice_month").parquet(f"{root}/lines/batch={batch_id}")
+        stored = own.read.schema(stored_schema).option("basePath", f"{root}/lines").parquet(f"{root}/lines")
+        touched = [row[0] for row in stored.filter(F.col("batch") == batch_id).select("invoice_month").distinct().collect()]
+        lines_once = stored.filter(F.col("invoice_month").isin(touched) & (F.col("batch") <= batch_id)).dropDuplicates(["line_id"])
+        totals = lines_once.groupBy("dealer_code", "invoice_month").agg(F.sum(amount()).alias("sales"), F.count(F.lit(1)).alias("lines"))
+        totals.write.mode("overwrite").parquet(f"{root}/batches/batch={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
