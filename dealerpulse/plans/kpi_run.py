@@ -250,9 +250,21 @@ def write_sections(spark: SparkSession, run: KpiRun, folder: str, workers: int =
     return statuses, ok, failed
 
 
+class SectionsFailed(RuntimeError):
+    """Some KPI sections of a run failed."""
+
+
 def written_profiles(spark: SparkSession, run: KpiRun, folder: str, run_date: str, workers: int = 4) -> DataFrame:
-    """Dealer profiles built from sections first written below ``folder`` (lineage cut at the written tables)."""
-    _, ok, _ = write_sections(spark, run, folder, workers)
+    """Dealer profiles built from sections first written below ``folder`` (lineage cut at the written tables).
+
+    Raises ``SectionsFailed`` if any section failed: profiles without it would replace complete ones.
+    """
+    try:
+        _, ok, failed = write_sections(spark, run, folder, workers)
+    finally:
+        run.release()
+    if failed:
+        raise SectionsFailed(f"no profiles built: {', '.join(failed)} failed")
     return profiles.dealer_profiles(ok, run_date, run.mom_long() if "mom_decline" in ok else None)
 
 
@@ -281,10 +293,12 @@ def scheduled_kpi_run(spark: SparkSession, tables: SalesTables, root: str, run_i
     summary["run_manifest"] = combine_results(spark, ok, failed, processed_at)
     snapshots.publish_snapshot(spark, summary, f"{root.rstrip('/')}/published", run_id, processed_at)
 
-    if ok:
+    store_root = f"{root.rstrip('/')}/profiles"
+    previous = versioned.read_current(spark, store_root)
+    if failed and previous is not None:
+        log.warning("stored profiles stay as they are: %s failed", ", ".join(failed))
+    elif ok:
         new_profiles = profiles.dealer_profiles(ok, run_date, run.mom_long() if "mom_decline" in ok else None)
-        store_root = f"{root.rstrip('/')}/profiles"
-        previous = versioned.read_current(spark, store_root)
         merged = new_profiles if previous is None else profiles.upsert_profiles(previous, new_profiles)
         versioned.write_snapshot(merged, store_root, run_id)
 
