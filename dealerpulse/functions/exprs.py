@@ -19,6 +19,20 @@ MONEY = "decimal(18,2)"
 HEALTH_TAGS = ("Critical", "Needs Monitoring", "Stable")
 
 
+def trimmed(col: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
+def json_object(col: Column) -> Column:
+    """The fields of a JSON object as text, nested ones as JSON; NULL for anything but exactly one object.
+
+    As the only element of an array, text after the object or a second value cannot pass unseen.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def money(col: Column) -> Column:
     """Cast an exact sum back to the money type."""
     return col.cast(MONEY)

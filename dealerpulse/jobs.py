@@ -12,7 +12,6 @@ import os
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.operators import (
@@ -204,6 +203,12 @@ def stale_briefs(spark: SparkSession, source: str) -> DataFrame:
     return briefs.stale_briefs(inputs.profiles(), _t(spark, source, "brief_store"), inputs.changes, config.RUN_DATE)
 
 
+def brief_lookup(spark: SparkSession, source: str, codes: list[str] | None = None) -> DataFrame:
+    """Stored briefs that are still valid for their dealer's current profile."""
+    inputs = _brief_inputs(spark, source)
+    return briefs.brief_lookup(inputs.profiles(), _t(spark, source, "brief_store"), inputs.changes, config.RUN_DATE, codes)
+
+
 # --- summaries, profiles and alerts -------------------------------------------------------------
 
 def summarize_abc(spark: SparkSession, source: str) -> DataFrame:
@@ -316,7 +321,10 @@ def dealer_alert_board(spark: SparkSession, source: str) -> DataFrame:
 # --- visits ----------------------------------------------------------------------------------------
 
 def upsert_visits(spark: SparkSession, source: str) -> DataFrame:
-    return visits.upsert_visits(_t(spark, source, "visit_changes"))
+    """Current visit records; skipped writes are kept with their seq in a folder of their own for review."""
+    changes = _t(spark, source, "visit_changes")
+    visits.rejected_writes(changes).write.parquet(f"{new_work_dir(spark, 'visits')}/rejected_writes")
+    return visits.upsert_visits(changes)
 
 
 def latest_draft(spark: SparkSession, source: str) -> DataFrame:
@@ -334,20 +342,14 @@ def last_submitted_visit(spark: SparkSession, source: str) -> DataFrame:
 # --- data quality -------------------------------------------------------------------------------------
 
 def invoice_load_validation(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
-    """Validate raw lines; write clean lines by invoice month and quarantined lines with reasons.
+    """Validate raw lines; write each once, by status and invoice month, quarantined ones with reasons.
 
     The folder written (``work``) can feed later runs through
     ``load_sales_tables(..., validated_root=work)``.
     """
     work = work or new_work_dir(spark, "invoice-validation")
     lines = read_table(spark, source, "invoice_lines", check=True)
-    quality.validate_lines(lines).write.parquet(f"{work}/validated")
-    validated = spark.read.parquet(f"{work}/validated")
-    quality.clean_lines(validated).withColumn("invoice_month", F.trunc("invoice_date", "month")).write.partitionBy(
-        "invoice_month"
-    ).parquet(f"{work}/clean_lines")
-    quality.quarantined_lines(validated).write.parquet(f"{work}/quarantined_lines")
-    return quality.validation_summary(validated)
+    return quality.validation_summary(quality.write_validated(quality.validate_lines(lines), f"{work}/lines"))
 
 
 def late_line_restatement(spark: SparkSession, source: str) -> DataFrame:

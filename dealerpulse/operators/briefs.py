@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealerpulse.functions.exprs import json_object, trimmed
 from dealerpulse.functions.frames import category_list
 from dealerpulse.operators.profiles import BRIEF_EXCLUDED
 from dealerpulse.operators.visits import parse_body
@@ -125,7 +126,7 @@ def kpi_guidance(metadata: DataFrame, order: Sequence[str] = GUIDANCE_ORDER) ->
     """One guidance block per KPI with notes: period lines, money units and notes, in a fixed order."""
     position = F.create_map(*[x for i, name in enumerate(order, 1) for x in (F.lit(name), F.lit(i))])
     doc = F.from_json("document", METADATA)
-    is_object = F.from_json("document", "map<string,string>").isNotNull()
+    is_object = json_object(F.col("document")).isNotNull()
     parsed = metadata.filter(F.col("kpi_name").isin(list(order))).select("kpi_name", is_object.alias("ok"), doc.alias("d"))
     units = F.filter(
         F.transform(F.map_values(F.col("d.metrics")), lambda m: m["unit"]), lambda u: u.isin(*MONEY_UNITS)
@@ -166,18 +167,18 @@ def brief_context(profiles: DataFrame, peers: DataFrame, mix_gaps: DataFrame, cr
     """
     kpi_fields = [f for f in profiles.schema["kpis"].dataType.fieldNames() if f not in BRIEF_EXCLUDED]
     peer = peers.groupBy("dealer_code").agg(
-        F.first("peer_match").alias("peer_match"),
-        F.collect_list(F.struct("aftersales_category", "avg_sales_per_dealer", "median_sales_per_dealer",
-                                "avg_customers_per_dealer")).alias("peers"),
+        F.min("peer_match").alias("peer_match"),
+        F.array_sort(F.collect_list(F.struct("aftersales_category", "avg_sales_per_dealer", "median_sales_per_dealer",
+                                             "avg_customers_per_dealer"))).alias("peers"),
     )
     gaps = mix_gaps.groupBy("dealer_code").agg(
         F.count_if(F.col("kind") == "opportunity").cast("int").alias("mix_opportunities"),
         F.count_if(F.col("kind") == "risk").cast("int").alias("mix_risks"),
-        F.collect_list(F.struct("kind", "rank", "aftersales_category", "gap_pct")).alias("gaps"),
+        F.array_sort(F.collect_list(F.struct("kind", "rank", "aftersales_category", "gap_pct"))).alias("gaps"),
     )
     cross = cross_sell.groupBy("dealer_code").agg(
         F.count(F.lit(1)).cast("int").alias("cross_sell_rows"),
-        F.collect_list(F.struct("rank", "ordered_category", "missing_category", "co_order_gap_pct")).alias("cross"),
+        F.array_sort(F.collect_list(F.struct("rank", "ordered_category", "missing_category", "co_order_gap_pct"))).alias("cross"),
     )
     rows = (
         profiles.join(peer, "dealer_code", "left")
@@ -224,13 +225,13 @@ def parse_brief_responses(replies: DataFrame) -> DataFrame:
     status: ``truncated`` (stopped at the token limit), ``malformed`` (no JSON
     object after removing a code fence), ``empty_pitch`` or ``ok``.
     """
-    text = F.trim(F.array_join(F.transform(F.filter("content", lambda b: b["type"] == "text"), lambda b: b["text"]), ""))
+    text = trimmed(F.array_join(F.transform(F.filter("content", lambda b: b["type"] == "text"), lambda b: b["text"]), ""))
     with_text = replies.withColumn("text", text)
     fenced = F.col("text").startswith("```")
     inner = F.regexp_replace(F.element_at(F.split(F.col("text"), "```", -1), 2), "^json", "")
-    candidate = F.trim(F.when(fenced, F.coalesce(inner, F.lit(""))).otherwise(F.col("text")))
+    candidate = trimmed(F.when(fenced, F.coalesce(inner, F.lit(""))).otherwise(F.col("text")))
     parsed = with_text.withColumn("candidate", candidate).withColumn(
-        "is_object", F.from_json("candidate", "map<string,string>").isNotNull()
+        "is_object", json_object(F.col("candidate")).isNotNull()
     ).withColumn("obj", F.from_json("candidate", REPLY_SCHEMA))
     status = (
         F.when(F.coalesce(F.col("stop_reason") == "max_tokens", F.lit(False)), "truncated")
@@ -284,3 +285,16 @@ def stale_briefs(profiles: DataFrame, briefs: DataFrame, changes: DataFrame, run
         .select("dealer_code", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
+
+
+def brief_lookup(profiles: DataFrame, briefs: DataFrame, changes: DataFrame, run_date: str, codes: Sequence[str] | None = None) -> DataFrame:
+    """The stored briefs, unchanged, of profiled dealers whose brief is still valid: those that ``stale_briefs`` does not list.
+
+    ``codes`` limits the dealers, by exact text; a repeated code counts once.
+    """
+    asked = profiles.select("dealer_code", "run_date")
+    if codes is not None:
+        asked = asked.where(F.col("dealer_code").isin(list(codes)))
+    current = asked.distinct().where(F.col("run_date") == run_date).select("dealer_code")
+    stale = stale_briefs(current, briefs, changes, run_date)
+    return briefs.join(current, "dealer_code", "left_semi").join(stale, "dealer_code", "left_anti")

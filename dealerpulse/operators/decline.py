@@ -97,7 +97,7 @@ def mom_decline(lines: DataFrame, categories: DataFrame, as_of: date = config.AS
         F.lit("None")
     )
     attr_rows = (
-        _recent_lines(lines, months, 3, ["dealer_code", *ATTRS], False)
+        _recent_lines(lines, months, 3, ["dealer_code", *ATTRS], True)
         .filter(in_scope(F.col("region"), scope))
         .select("dealer_code", *ATTRS)
         .distinct()
@@ -116,7 +116,7 @@ def customer_trend(lines: DataFrame, as_of: date = config.AS_OF, scope: Sequence
     Rows are the dealer's attribute sets over all its lines.
     """
     months = Months(as_of)
-    recent = _recent_lines(lines, months, 4, ["dealer_code", "customer_code"], deduplicated)
+    recent = _recent_lines(lines, months, 4, ["dealer_code", "customer_code"], True)  # copies change no distinct count
     per_month = recent.groupBy("dealer_code", "mi").agg(F.countDistinct("customer_code").alias("n"))
     counts = per_month.groupBy("dealer_code").agg(
         *[F.coalesce(F.max(F.when(F.col("mi") == n, F.col("n"))), F.lit(0)).alias(f"c{n}") for n in (4, 3, 2, 1)]

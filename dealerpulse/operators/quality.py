@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerpulse.functions.exprs import amount, money
+from dealerpulse.functions.exprs import amount, money, trimmed
 from dealerpulse.functions.frames import unique_lines
 from dealerpulse.sources.schemas import INVOICE_LINES
 
@@ -29,7 +29,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
     row = F.col("row")
     checks = [
-        row["dealer_code"].isNull() | (F.trim(row["dealer_code"]) == ""),
+        row["dealer_code"].isNull() | (trimmed(row["dealer_code"]) == ""),
         row["invoice_date"].isNull(),
         row["net_amount"].isNull() & row["sales_actual"].isNull(),
         row["dealer_landing_price"].isNull() & row["purchase_actual"].isNull(),
@@ -46,19 +46,17 @@ def validation_summary(validated: DataFrame) -> DataFrame:
     return validated.select("line_id", "copies", "status", "reasons")
 
 
-def clean_lines(validated: DataFrame) -> DataFrame:
-    """The clean lines, one copy each, with every source column unchanged."""
-    cols = INVOICE_LINES.fieldNames()
-    return validated.filter(F.col("status") == "clean").select(
-        *[F.col("line_id") if c == "line_id" else F.col("row")[c].alias(c) for c in cols]
-    )
-
+def write_validated(validated: DataFrame, path: str, files_per_month: int = 8) -> DataFrame:
+    """Write every line once, by status and invoice month, and return the stored table.
 
-def quarantined_lines(validated: DataFrame) -> DataFrame:
-    cols = INVOICE_LINES.fieldNames()
-    return validated.filter(F.col("status") == "quarantined").select(
-        *[F.col("line_id") if c == "line_id" else F.col("row")[c].alias(c) for c in cols], "copies", "reasons"
-    )
+    Source columns are unchanged.  The lines of a month are dealt to at most ``files_per_month`` tasks, so the
+    number of files depends on neither the number of tasks nor of partitions.
+    """
+    cols = [F.col("line_id") if c == "line_id" else F.col("row")[c].alias(c) for c in INVOICE_LINES.fieldNames()]
+    rows = validated.select(*cols, "copies", "reasons", "status", F.trunc(F.col("row")["invoice_date"], "month").alias("invoice_month"))
+    dealt = rows.repartition("status", "invoice_month", F.pmod(F.xxhash64("line_id"), F.lit(files_per_month)))
+    dealt.write.partitionBy("status", "invoice_month").parquet(path)
+    return validated.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def late_line_restatement(lines: DataFrame, cutoff: datetime = CUTOFF, deduplicated: bool = False) -> DataFrame:

@@ -145,9 +145,8 @@ def comp_customer_count(lines: DataFrame, as_of: date = config.AS_OF, scope: Seq
     """Per dealer attribute set: distinct customers of the dealer in M1 and LY,
     growth and a health tier within the row's country (ranked before the scope filter)."""
     months = Months(as_of)
-    base = unique_lines(
-        _m1_or_ly(lines, months).select("line_id", "dealer_code", "invoice_date", "customer_code"), deduplicated
-    ).withColumn("period", _period(F.col("invoice_date"), months))
+    # Copies of a line change no distinct count, so they stay.
+    base = _m1_or_ly(lines, months).select("dealer_code", "customer_code", _period(F.col("invoice_date"), months).alias("period"))
     per_period = base.groupBy("dealer_code", "period").agg(F.countDistinct("customer_code").alias("n"))
     counts = per_period.groupBy("dealer_code").agg(
         F.max(F.when(F.col("period") == "cy", F.col("n"))).alias("cy"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType, StructType
 
 # RFC 4180 style: a quote inside a quoted field is doubled.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 NUMERIC = (DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType)
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -61,7 +62,7 @@ def parse_struct_text(col: Column) -> Column:
     parts = F.filter(F.transform(F.split(inner, ","), lambda p: F.trim(p)), lambda p: F.instr(p, "=") > 0)
     entries = F.transform(parts, lambda p: F.struct(
         F.trim(F.substring_index(p, "=", 1)).alias("key"),
-        F.trim(F.substr(p, F.instr(p, "=") + 1)).try_cast("double").alias("value"),
+        _typed(F.substr(p, F.instr(p, "=") + 1), DoubleType()).alias("value"),
     ))
     last_wins = F.filter(entries, lambda e, i: ~F.exists(
         F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))), lambda other: other["key"] == e["key"]

@@ -8,9 +8,12 @@ with the table and column named, instead of letting types drift silently.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealerpulse.sources.schemas import TABLES
 
@@ -23,9 +26,16 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
-def check_schema(spark: SparkSession, source: str, name: str) -> None:
+def check_schema(spark: SparkSession, source: str, name: str, workers: int = 16) -> None:
+    """Compare every stored file's own schema with the declared one; only file footers are read."""
+    files = spark.read.parquet(table_path(source, name)).inputFiles()
+    with ThreadPoolExecutor(workers) as pool:
+        for stored in pool.map(lambda file: spark.read.parquet(file).schema, files):
+            _compare_schema(stored, name)
+
+
+def _compare_schema(stored: StructType, name: str) -> None:
     declared = TABLES[name]
-    stored = spark.read.parquet(table_path(source, name)).schema
     stored_types = {f.name: f.dataType for f in stored.fields}
     for field in declared.fields:
         if field.name not in stored_types:
@@ -62,19 +72,11 @@ class SalesTables:
 def validated_lines(spark: SparkSession, validated_root: str) -> DataFrame:
     """Every invoice line once, from the load validation's output below ``validated_root``.
 
-    Clean lines are stored partitioned by ``invoice_month``, so date windows
-    prune whole month folders; quarantined lines (a small share) are added
-    back with the same columns, because KPIs still count their customers and
-    invoices.
+    Lines are stored by status and ``invoice_month``, so date windows prune whole month folders.  Quarantined
+    lines (a small share) are read too, because KPIs still count their customers and invoices.
     """
-    from pyspark.sql import functions as F
-
-    root = validated_root.rstrip("/")
-    clean = spark.read.parquet(f"{root}/clean_lines")
-    cols = [*TABLES["invoice_lines"].fieldNames(), "invoice_month"]
-    quarantined = spark.read.parquet(f"{root}/quarantined_lines").withColumn(
-        "invoice_month", F.trunc("invoice_date", "month"))
-    return clean.select(*cols).unionByName(quarantined.select(*cols))
+    lines = spark.read.parquet(f"{validated_root.rstrip('/')}/lines")
+    return lines.select(*TABLES["invoice_lines"].fieldNames(), F.col("invoice_month").cast("date").alias("invoice_month"))
 
 
 def load_sales_tables(spark: SparkSession, source: str, check: bool = False,
