@@ -43,7 +43,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of all documents with their ids and their places in sequences of 2048 ids."""
-    return packing.pack_documents(docs, queries.tokenizer("byte_bpe_50k.json"), queries.END_ID, with_ids=True)
+    return packing.pack_documents(docs, queries.tokenizer("byte_bpe_50k.json"), queries.END_ID, with_ids=True, remembered_words=200_000)
 
 
 STAGES = [

@@ -131,10 +131,10 @@ class WordEncoder:
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
-def worker_encoder(tokenizer_json: str) -> WordEncoder:
+def worker_encoder(tokenizer_json: str, limit: int = 1_000_000) -> WordEncoder:
     """This process's encoder for a tokenizer, kept between tasks."""
-    key = hash(tokenizer_json)
+    key = hash((tokenizer_json, limit))
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(tokenizer_json)
+        _ENCODERS[key] = WordEncoder(tokenizer_json, limit)
     return _ENCODERS[key]

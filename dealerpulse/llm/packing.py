@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from dealerpulse.llm.storage import materialise
 #: Pieces are passed on after so many documents, which bounds what a task holds of their ids.
 BATCH_DOCUMENTS = 250
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task int, nth long"
+PIECE_TYPES = (*[pa.int64()] * 5, pa.int32(), pa.int64())
 
 
 def closest_filling(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -89,31 +91,37 @@ def piece_places(plan: list[tuple[int, dict[int, int]]]) -> dict[int, tuple[list
 
 
 def cut_documents(documents: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 2048, with_ids: bool = False,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  remembered_words: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text, end it with ``end_id`` and cut its ids into pieces of at most ``capacity``.
 
-    ``task`` and ``nth`` number the pieces of one length within the task that cut them.
+    ``task`` and ``nth`` number the pieces of one length within the task that cut them.  A worker remembers the
+    ids of up to ``remembered_words`` words, some 170 MB for a million.
     """
     tokenizer = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, task, seen = worker_encoder(tokenizer.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, task, seen = worker_encoder(tokenizer.value, remembered_words), TaskContext.get().partitionId(), [0] * (capacity + 1)
         end = np.array([end_id], "<u4").tobytes()
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "nth", *["ids"] * with_ids]
         for batch in batches:
             for first in range(0, len(batch), BATCH_DOCUMENTS):
-                part, rows = batch[first:first + BATCH_DOCUMENTS], []
-                for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
+                part, rows, encoded = batch.slice(first, BATCH_DOCUMENTS), [], []
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
                     ids = encoder.encode([text])[0] + end
                     for at in range(0, len(ids), 4 * capacity):
                         piece = ids[at:at + 4 * capacity]
                         length = len(piece) // 4
-                        rows.append((doc_id, at // 4, length, zlib.crc32(piece), len(ids) // 4, task, seen[length], *([np.frombuffer(piece, "<i4")] * with_ids)))
+                        rows.append((doc_id, at // 4, length, zlib.crc32(piece), len(ids) // 4, task, seen[length]))
                         seen[length] += 1
-                yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                    if with_ids:
+                        encoded.append(ids)
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), PIECE_TYPES, strict=True)]
+                if with_ids:
+                    ends = np.cumsum([0, *(row[2] for row in rows)], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), "<i4")))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "nth", *["ids"] * with_ids])
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(cut, PIECE_SCHEMA + ", ids array<int>" * with_ids)
+    return rows.mapInArrow(cut, PIECE_SCHEMA + ", ids array<int>" * with_ids)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -144,13 +152,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 2048, with_ids: bool = False,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   remembered_words: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` ids: one row per piece of a document.
 
     Null and empty texts are packed as their end id alone.  Rows that repeat an id are packed as documents of
     their own.  Each id of a document lies in exactly one piece, and pieces lie in their sequence without gaps.
     """
-    pieces = cut_documents(documents, tokenizer_json, end_id, capacity, with_ids, id_col, text_col)
+    pieces = cut_documents(documents, tokenizer_json, end_id, capacity, with_ids, remembered_words, id_col, text_col)
     return pack_pieces(materialise(pieces, "pieces"), capacity)
 
 
