@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerpulse.llm import mixing, packing, quality, queries, simhash, surrogates
-from dealerpulse.llm.storage import materialise
+from dealerpulse.llm.storage import materialise, pass_few_texts
 
 GOOD_FROM = 0.3
 
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose lines are mostly good."""
+    pass_few_texts(spark)
     model = queries.fitted_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return quality.keep_good(docs, model, GOOD_FROM)
 
@@ -26,6 +27,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Documents without an id belong to no group and stay.
     """
+    pass_few_texts(spark)
     groups = simhash.near_copies(docs)
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
@@ -38,11 +40,13 @@ def hide_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as a mix of all sources takes them."""
+    pass_few_texts(spark)
     return mixing.mixed_documents(docs, *mixing.mix_sources(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of all documents with their ids and their places in sequences of 2048 ids."""
+    pass_few_texts(spark)
     return packing.pack_documents(docs, queries.tokenizer("byte_bpe_50k.json"), queries.END_ID, with_ids=True, remembered_words=200_000)
 
 

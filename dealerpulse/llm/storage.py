@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dealerpulse.session import new_work_dir
 
@@ -15,3 +15,12 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, purpose)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def pass_few_texts(spark: SparkSession, documents: int = 500) -> None:
+    """Let the session pass at most so many rows at once to Python.
+
+    Spark's default of 10,000 suits short rows; of documents it would be hundreds of megabytes on both sides.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, str(min(documents, int(spark.conf.get(name)))))
