@@ -127,9 +127,11 @@ def cut_documents(documents: DataFrame, tokenizer_json: str, end_id: int, capaci
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every piece of a stored table of cut documents its sequence and its offset there.
 
-    Only the number of pieces of each length, at most ``capacity`` numbers, reaches the driver.
+    Only the number of pieces of each length, at most ``capacity`` numbers, reaches the driver.  The counts per
+    task are stored first, so that Spark knows their size when it plans the join: it broadcasts them while they
+    are below its threshold, which leaves the pieces and their ids where they are, and shuffles both beyond it.
     """
-    per_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
+    per_task = materialise(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
     counts = {row["length"]: row["n"] for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = piece_places(plan_windows(counts, capacity))
 
