@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerpulse.llm.storage import materialise
@@ -102,6 +103,11 @@ def draw_shards(slots: list[int], shards: int, seed: int) -> np.ndarray:
     return np.array(rows)
 
 
+def driver_table(spark: SparkSession, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
+    """A table of a few rows, handed over as Arrow: Spark would turn a plain list into rows in extra Python workers."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], pa.schema(columns)))
+
+
 def n_words(text: Column) -> Column:
     """Runs of anything but ASCII white space; none in a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -125,7 +131,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     targets = source_targets(totals, weights, share, most)
     order = sorted(totals, key=lambda s: (s is None, s or ""))
     plans = [plan_source(s, totals[s], targets[s], block_words, seed) for s in order]
-    numbers = spark.createDataFrame([(s, i, totals[s], float(targets[s])) for i, s in enumerate(order)], "source string, source_no int, source_size long, target double")
+    numbers = driver_table(spark, [(s, i, totals[s], float(targets[s])) for i, s in enumerate(order)],
+                           source=pa.string(), source_no=pa.int32(), source_size=pa.int64(), target=pa.float64())
 
     earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("source", "part", F.coalesce(F.sum("part_size").over(earlier("source").orderBy("part")), F.lit(0)).alias("part_start"))
@@ -139,7 +146,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     drawn = draw_shards([p.slots for p in plans], shards, seed)
     firsts = np.cumsum(drawn, axis=0) - drawn
     takes = [(shard, i, int(firsts[shard, i]), int(n), p.blocks, p.slots, p.last_words, p.key) for shard, row in enumerate(drawn) for i, (n, p) in enumerate(zip(row, plans, strict=True)) if n]
-    takes = spark.createDataFrame(takes, "shard int, source_no int, first long, n long, blocks long, slots long, last_words long, key long")
+    takes = driver_table(spark, takes, shard=pa.int32(), source_no=pa.int32(), first=pa.int64(), n=pa.int64(),
+                         blocks=pa.int64(), slots=pa.int64(), last_words=pa.int64(), key=pa.int64())
 
     @F.pandas_udf("long")
     def block_of(slot: pd.Series, blocks: pd.Series, key: pd.Series) -> pd.Series:
