@@ -308,13 +308,19 @@ def segment_alerts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dealer_alert_board(spark: SparkSession, source: str) -> DataFrame:
-    run = _run(spark, source)
+    """Combined alerts per dealer, from the sections that were written for its profile."""
+    folder = new_work_dir(spark, "sections")
+    stored = kpi_run.written_profiles(spark, _run(spark, source), folder, config.RUN_DATE)
+
+    def section(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{name}")
+
     return alerts.dealer_alert_board(
-        kpi_run.written_profiles(spark, run, new_work_dir(spark, "sections"), config.RUN_DATE),
-        alerts.segment_alerts(run.section("abc_segmentation")),
-        alerts.target_alerts(run.section("sale_revenue_vs_target")),
-        alerts.decline_alerts(run.mom_long()),
-        run.section("high_turnover_low_activity"),
+        stored,
+        alerts.segment_alerts(section("abc_segmentation")),
+        alerts.target_alerts(section("sale_revenue_vs_target")),
+        alerts.decline_alerts(section("mom_decline_long")),
+        section("high_turnover_low_activity"),
     )
 
 

@@ -259,13 +259,15 @@ def written_profiles(spark: SparkSession, run: KpiRun, folder: str, run_date: st
 
     Raises ``SectionsFailed`` if any section failed: profiles without it would replace complete ones.
     """
+    long_path = f"{folder.rstrip('/')}/mom_decline_long"
     try:
         _, ok, failed = write_sections(spark, run, folder, workers)
+        if failed:
+            raise SectionsFailed(f"no profiles built: {', '.join(failed)} failed")
+        run.mom_long().write.mode("overwrite").parquet(long_path)
     finally:
         run.release()
-    if failed:
-        raise SectionsFailed(f"no profiles built: {', '.join(failed)} failed")
-    return profiles.dealer_profiles(ok, run_date, run.mom_long() if "mom_decline" in ok else None)
+    return profiles.dealer_profiles(ok, run_date, spark.read.parquet(long_path) if "mom_decline" in ok else None)
 
 
 def scheduled_kpi_run(spark: SparkSession, tables: SalesTables, root: str, run_id: str, processed_at: datetime,
