@@ -3,7 +3,7 @@
 Byte-pair encoders first split a text into words and then merge inside each word, so the ids of a text are
 the ids of its words in a row.  Text repeats its words, so looking them up is several times faster than
 encoding them again.  Which cuts are safe depends on the tokenizer's own splitting rule; a tokenizer with
-another rule encodes whole texts.
+another rule encodes whole texts, as does any tokenizer where a text holds the string of an added token.
 """
 
 from __future__ import annotations
@@ -51,15 +51,14 @@ class WordIds(dict):
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with a tokenizer of the ``tokenizers`` library.
 
-    The ids equal ``Tokenizer.encode(text, add_special_tokens=False).ids`` with the strings of special
-    tokens read as ordinary text.  At most ``limit`` words are remembered.
+    The ids equal ``Tokenizer.encode(text, add_special_tokens=False).ids``, so the string of an added token
+    gives that token's id.  At most ``limit`` words are remembered.
     """
 
     def __init__(self, tokenizer_json: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.limit = limit
         self.words = WordIds(self._learn)
@@ -67,14 +66,23 @@ class WordEncoder:
         spec = json.loads(tokenizer_json)
         split, normalizer = spec.get("pre_tokenizer") or {}, spec.get("normalizer") or {}
         first = (split.get("pretokenizers") or [{}])[0]
-        self.keeps_space = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
+        added = spec.get("added_tokens") or []
+        self.added = [token["content"] for token in added]
+        # Tokens that are looked for in normalised text cannot be found in the text as it stands.
+        plain = not any(token.get("normalized") for token in added)
+        self.keeps_space = (plain and split.get("type") == "ByteLevel" and split.get("use_regex", True)
                             and not split.get("add_prefix_space") and not normalizer)
-        self.drops_space = (first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert")
+        self.drops_space = (plain and first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert")
                             and any(n.get("type") == "Lowercase" for n in normalizer.get("normalizers", [])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text; a null text counts as an empty one."""
-        return [b"".join(map(self._encode_chunk, _chunks(text))) if text else b"" for text in texts]
+        return [self._encode_text(text) if text else b"" for text in texts]
+
+    def _encode_text(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return self._whole([text])[0]
+        return b"".join(map(self._encode_chunk, _chunks(text)))
 
     def _encode_chunk(self, text: str) -> bytes:
         if self.drops_space:

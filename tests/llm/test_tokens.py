@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from dealerpulse.llm.encoding import WordEncoder
 from dealerpulse.llm.packing import closest_filling, pack_documents, plan_windows, sequences
@@ -13,19 +14,24 @@ from dealerpulse.llm.token_files import BATCH_SEQUENCES, TokenFile, TokenFileWri
 from dealerpulse.session import new_work_dir
 
 # Made-up texts with white space, marks and letters that are hard to cut.
-TEXTS = ["", " ", "\n", "a  b", " a ", "a\n\n\nb", "a \n b\t\tc", "x\x1cy .\x1c. z", "don't 's I'll", "<|endoftext|> a<|endoftext|>", "é ́a é", "ΑΣ ΑΣ. Σ",
+TEXTS = ["", " ", "\n", "a  b", " a ", "a\n\n\nb", "a \n b\t\tc", "x\x1cy .\x1c. z", "don't 's I'll", "<|endoftext|> a<|endoftext|>", "a <|endoftext|> b", "é ́a é", "ΑΣ ΑΣ. Σ",
          "日本 語　x", "word*** ***", "\t\nx \x85 y", "İ I ı", "ß, ẞ.", "a\n\nb c.\nD, e", "Ünï çà, ñ!!"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_give_the_tokenizers_ids(tokenizer_json, name):
-    encoder = WordEncoder(tokenizer_json(name), limit=5)
+    encoder, tokenizer = WordEncoder(tokenizer_json(name), limit=5), Tokenizer.from_str(tokenizer_json(name))
     for text in [*TEXTS, *TEXTS, "long text " * 150_000]:
-        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        want = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want
     assert encoder.encode([None]) == [b""]
 
 
+@pytest.mark.parametrize(("name", "want"), [("byte_bpe_50k.json", [64, 220, 50256, 275]), ("word_bpe_49k.json", [320, 49407, 321])])
+def test_an_added_tokens_string_gives_its_id(tokenizer_json, name, want):
+    assert np.frombuffer(WordEncoder(tokenizer_json(name)).encode(["a <|endoftext|> b"])[0], "<u4").tolist() == want
+
+
 def test_a_token_file_gives_any_sequence(tmp_path):
     ids = np.arange(3 * BATCH_SEQUENCES * 4 + 5, dtype=np.uint16)
     writer = TokenFileWriter(f"file://{tmp_path}/a.arrow", 4, np.dtype(np.uint16))
