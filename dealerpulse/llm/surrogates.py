@@ -4,30 +4,76 @@ An entity keeps its kind and format: the same separators, the same number of dig
 capitals, names of the same gender in the same script.  One value has one surrogate wherever it occurs, and two
 values never share one, so who is who can still be followed.  Surrogates follow from a key; without it they
 cannot be led back.  All of this is done by Spark's own functions.
+
+Names are found after titles and introductions ("my name is") and where a common given name stands before a
+surname; each of their words is then replaced wherever it recurs in the same text.  Not found are names that a text
+never gives in one of these ways (a lone first name or surname, or a rare given name without a title), names in
+lower case or in scripts without capitals, declined forms of a name other than with s, telephone numbers
+without separators, leading 0, + or a word for telephone, and postal addresses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealerpulse.llm.given_names import FEMALE, MALE
 from dealerpulse.llm.storage import materialise
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Mme|Madame|Sra\.|Señora|г-жа|Госпожа"
-MALE_TITLES = r"Mr\.?|Herrn?|Monsieur|Sr\.|Señor|г-н|Господин"
-#: Kinds of entities, the first that matches counting: what is found in a text.
+#: What mail addresses are made of before the @: scripts written without spaces would join it with the words before it.
+UNSPACED = r"฀-๿぀-ヿ㐀-鿿"
+MAILBOX = rf"[\w.%+\-[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]"
+#: Ways to write a telephone number: international, with an area code in brackets, North American, with a leading 0
+#: and 9 to 12 digits that are no date, in pairs, and any number after a word for telephone.
+PHONES = (
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}",
+    r"(?:\d[ -]?)?\(\d{2,5}\) ?\d{2,4}(?:[ .-]?\d{2,4}){1,3}",
+    r"(?:1[ .-])?\d{3}([ .-])\d{3}[ .-]\d{4}",
+    r"(?=0(?:[ ./-]?\d){8,11}(?![ ./-]?\d))(?!\d\d?([./-])\d\d?[./-]\d{4})0\d{1,5}(?:[ ./-]?\d{2,8}){1,5}",
+    r"[6-9]\d{2}(?: \d{2}){3}",
+    r"(?<=(?i:phone|tel|fax|mobile|call|telefon|handy|mobil|téléphone|teléfono|móvil|тел|телефон)[.:]{0,2} {0,2})\d{2,5}(?:[ ./-]?\d{2,5}){1,5}",
+)
+#: Kinds of entities other than names, the first that matches counting: what is found in a text.
 KINDS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": rf"(?:(?<!{MAILBOX}){MAILBOX}++|[{UNSPACED}]++)@(?:[\p{{L}}\p{{M}}\d-]+\.)+(?:[A-Za-z]{{2,}}|\p{{L}}{{2,}})",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "secret": r"(?<!\w)(?:(?=[A-Fa-f]*\d)[A-Fa-f0-9]{32,}|(?:AKIA|ghp_|sk-|xox[bp]-)[\w-]{16,})(?!\w)",
     "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}|\d{3}-\d{3}-\d{4})(?!\w)",
+    "phone": rf"(?=[+(\d])(?<![\w+]|\d[.,/-])(?:{'|'.join(PHONES)})(?!\w)",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "id_number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?<![\p{{L}}\d])(?:{FEMALE_TITLES}|{MALE_TITLES}) \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+){{0,2}}",
 }
-ENTITY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
+#: All kinds but mail addresses start with an ASCII letter, a digit, + or (, and none inside a word.
+WITHOUT_MAIL = rf"(?=[+(\dA-Za-z])(?<!\w)(?:{'|'.join(f'(?:{pattern})' for kind, pattern in KINDS.items() if kind != 'email')})"
+ENTITY = rf"(?:{KINDS['email']})|{WITHOUT_MAIL}"
+
+FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Mme\.?|Mlle\.?|Madame|Mademoiselle|Sra\.?|Srta\.?|Señora|Señorita|Doña|г-жа|Г-жа|[Гг]оспожа"
+MALE_TITLES = r"Mr\.?|Herrn?|M\.|Monsieur|Sr\.?|Señor|Don|г-н|Г-н|[Гг]осподин"
+OTHER_TITLES = r"Dr\.?|Dra\.?|Prof\.?|Professor|Professorin|Doctor|Doctora|Docteur"
+FEMALE_TITLES, MALE_TITLES, OTHER_TITLES = (f"{titles}|{titles.upper()}" for titles in (FEMALE_TITLES, MALE_TITLES, OTHER_TITLES))
+TITLES = rf"(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES}) )+"
+#: A name's capitalised word, without an 's after it.
+NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’-]\p{Lu})+"
+BETWEEN = r"(?:\p{Lu}\. ?|(?:van|von|vom|zu|der|den|de|del|della|di|da|du|la|le|el|al|bin|ibn|y) )*"
+INTRODUCTIONS = "[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
+
+
+def _given_names() -> str:
+    """A pattern for all given names as they are written, parted by first letter so that few are tried at a place."""
+    by_letter = defaultdict(list)
+    for name in sorted(FEMALE | MALE):
+        by_letter[name[0].upper()].append(name[1:])
+    return "|".join(f"{letter}(?:{'|'.join(rest)}|{'|'.join(rest).upper()})" for letter, rest in by_letter.items())
+
+
+#: Names after a title or an introduction, and given names, also hyphenated ones, with a surname.  What comes first
+#: rules out most places of a text at once.
+NAMES = (rf"(?=[\p{{Lu}}гmijм])(?<![\p{{L}}\p{{M}}\d])(?:(?=[\p{{Lu}}г][\p{{L}}\p{{M}}-]*+\.? (?:\p{{Lu}}|\p{{Ll}}{{1,3}} ))"
+         rf"(?:{TITLES}{BETWEEN}{NAME_WORD}(?: {BETWEEN}{NAME_WORD}){{0,2}}|(?:{_given_names()})(?:-{NAME_WORD})? {BETWEEN}{NAME_WORD}(?: {BETWEEN}{NAME_WORD})?)"
+         rf"|(?:{INTRODUCTIONS}) {BETWEEN}{NAME_WORD}(?: {BETWEEN}{NAME_WORD}){{0,2}})")
 #: What names are made of: two syllables and an ending by gender, and the Cyrillic letters for the same sounds.
 SYLLABLES = [a + b for a in "bdfgklmnprstvz" for b in "aeiou"]
 ENDINGS = {"female": ["na", "ra", "la", "ta", "da", "ma"], "male": ["n", "r", "l", "t", "d", "m"]}
@@ -35,7 +81,8 @@ LATIN, CYRILLIC = "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз
 
 
 def _kind(value: Column) -> Column:
-    found = F.lit(None).cast("string")
+    """The kind of a value that is no name; only telephone numbers can depend on what stands before them."""
+    found = F.lit("phone")
     for kind, pattern in reversed(KINDS.items()):
         found = F.when(value.rlike(f"^(?:{pattern})$"), kind).otherwise(found)
     return found
@@ -53,29 +100,37 @@ def _same_format(value: Column, digest: Column) -> Column:
         pick = lambda letters: F.substring(F.lit(letters), _number(digest, i + F.floor(i / 15).cast("int") * 7, len(letters)) + 1, F.lit(1))
         return (F.when(char.rlike("[1-9]"), pick("123456789")).when(char == "0", pick("0123456789"))
                 .when(char.rlike("[a-f]"), pick("abcdef")).when(char.rlike("[A-F]"), pick("ABCDEF"))
-                .when(char.rlike("[g-z]"), pick("ghijklmnopqrstuvwxyz")).when(char.rlike("[G-Z]"), pick("GHIJKLMNOPQRSTUVWXYZ")).otherwise(char))
+                .when(char.rlike("[g-z]"), pick("ghijklmnopqrstuvwxyz")).when(char.rlike("[G-Z]"), pick("GHIJKLMNOPQRSTUVWXYZ"))
+                .when(char.rlike(r"[\p{IsCyrillic}&&\p{Lu}]"), pick(CYRILLIC.upper())).when(char.rlike(r"\p{IsCyrillic}"), pick(CYRILLIC))
+                .when(char.rlike(r"\p{Lu}"), pick("GHIJKLMNOPQRSTUVWXYZ")).when(char.rlike(r"\p{L}"), pick("ghijklmnopqrstuvwxyz")).otherwise(char))
     return F.array_join(F.transform(F.split(value, ""), changed), "")
 
 
-def _name(value: Column, key: str, attempt: int) -> Column:
-    """The title, then for every name a made-up one of the same gender, script and capitals.
+def _name(kind: Column, digest: Column, value: Column, attempt: int) -> Column:
+    """A made-up name of the same gender and script in lower case, longer after every third attempt."""
+    pick = lambda options, at: F.element_at(F.lit(options), _number(digest, at, len(options)) + 1)
+    more = [pick(SYLLABLES, 4 + i) for i in range(attempt // 3)]
+    ending = F.when(kind == "surname", pick(["son", "ler", "man", "ner", "vik", "rod"], 3)).when(kind == "female", pick(ENDINGS["female"], 3)).otherwise(pick(ENDINGS["male"], 3))
+    made = F.concat(pick(SYLLABLES, 0), pick(SYLLABLES, 1), *more, F.when(kind == "surname", pick(SYLLABLES, 2)).otherwise(""), ending)
+    return F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(made, LATIN, CYRILLIC)).otherwise(made)
 
-    A name has one surrogate by itself too, so a person named in full and by surname stays one person.
-    """
-    title = F.regexp_extract(value, rf"^(?:{FEMALE_TITLES}|{MALE_TITLES})(?= )", 0)
-    female = title.rlike(f"^(?:{FEMALE_TITLES})$")
-    names = F.split(F.substring(value, F.length(title) + 2, F.length(value)), " ")
 
-    def changed(name: Column, i: Column) -> Column:
-        digest = F.sha2(F.encode(F.concat(F.lit(f"{key}/name/{attempt}/"), F.lower(name)), "utf-8"), 256)
-        pick = lambda options, at: F.element_at(F.lit(options), _number(digest, at, len(options)) + 1)
-        surname = i == F.size(names) - 1
-        ending = F.when(surname, pick(["son", "ler", "man", "ner", "vik", "rod"], 3)).when(female, pick(ENDINGS["female"], 3)).otherwise(pick(ENDINGS["male"], 3))
-        made = F.concat(pick(SYLLABLES, 0), pick(SYLLABLES, 1), F.when(surname, pick(SYLLABLES, 2)).otherwise(""), ending)
-        made = F.when(name.rlike(r"\p{IsCyrillic}"), F.translate(made, LATIN, CYRILLIC)).otherwise(made)
-        return F.when((name == F.upper(name)) & (F.length(name) > 1), F.upper(made)).otherwise(F.initcap(made))
+def name_words(text: Column) -> Column:
+    """The words of all names found in a text: (word, kind), the kind being surname, or the gender of a given name."""
+    def words(found: Column) -> Column:
+        title = F.regexp_extract(found, f"^{TITLES}", 0)
+        own = F.regexp_extract_all(F.regexp_replace(found, f"^(?:{TITLES}|(?:{INTRODUCTIONS}) )", ""), F.lit(NAME_WORD), F.lit(0))
+        first = F.lower(F.regexp_extract(F.get(own, F.lit(0)), "^[^-]*", 0))
+        gender = (F.when(title.rlike(f"^(?:{FEMALE_TITLES}) "), "female").when(title.rlike(f"^(?:{MALE_TITLES}) "), "male")
+                  .when(first.isin(*FEMALE), "female").otherwise("male"))
+        return F.transform(own, lambda word, i: F.struct(word.alias("word"), F.when((i < F.size(own) - 1) | F.lower(word).isin(*FEMALE, *MALE), gender).otherwise("surname").alias("kind")))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NAMES), F.lit(0)), words))
+
 
-    return F.concat_ws(" ", title, F.array_join(F.transform(names, changed), " "))
+def _pattern(text: Column, names: Column) -> Column:
+    """Finds all entities of a text in which ``names`` are the ways to write its names' words."""
+    listed = F.concat(F.lit(r"|(?<![\p{L}\p{M}\d])(?:"), F.array_join(names, "|"), F.lit(r")(?=s?(?![\p{L}\p{M}\d]))"))
+    return F.concat(F.when(text.contains("@"), ENTITY).otherwise(WITHOUT_MAIL), F.when(F.size(names) > 0, listed).otherwise(""))
 
 
 def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
@@ -85,7 +140,7 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     host = F.regexp_extract(value, "@(.*)$", 1)
     email = F.concat(_same_format(F.regexp_extract(value, "^([^@]*)@", 1), digest), F.lit("."), F.substring(digest, 1, 6), F.lit("@"),
                      F.when(F.upper(host) == host, "EXAMPLE.ORG").otherwise("example.org"))
-    return F.when(kind == "ip", octets).when(kind == "email", email).when(kind == "name", _name(value, key, attempt)).otherwise(_same_format(value, digest))
+    return F.when(kind == "ip", octets).when(kind == "email", email).when(kind.isin("surname", "female", "male"), _name(kind, digest, value, attempt)).otherwise(_same_format(value, digest))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -112,17 +167,29 @@ def replace_private(documents: DataFrame, key: str, id_col: str = "doc_id", text
     Null and empty texts, and texts without entities, are unchanged.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = documents.select(F.xxhash64(text).alias("text_hash"), F.length(text).alias("text_length"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("values")).where(F.size("values") > 0)
+    named = documents.select(F.xxhash64(text).alias("text_hash"), F.length(text).alias("text_length"), text.alias("text"), name_words(text).alias("words"))
+    written = F.flatten(F.transform("words.word", lambda word: F.array(word, F.upper(word), F.initcap(word))))
+    # The longest first, so that no name is taken for the start of another.
+    named = named.withColumn("names", F.transform(F.array_sort(F.transform(F.array_distinct(written), lambda w: F.struct((-F.length(w)).alias("n"), w.alias("w")))), lambda x: x["w"]))
+    found = named.select("text_hash", "text_length", "words", "names", F.regexp_extract_all("text", _pattern(F.col("text"), F.col("names")), F.lit(0)).alias("values"))
+    # Filtered behind a generator, or the texts would be searched once more for the filter.
+    found = found.select(F.inline_outer(F.array(F.struct("*")))).where(F.size("values") > 0)
     found = materialise(found.dropDuplicates(["text_hash", "text_length"]), "entities")
-    places = found.select("text_hash", "text_length", F.posexplode("values").alias("at", "value"))
-    entities = materialise(places.select("value").distinct().select(_kind(F.col("value")).alias("kind"), "value"), "entity-values")
-    given = assign_surrogates(entities, key)
+    places = (found.select("text_hash", "text_length", "names", F.posexplode("values").alias("at", "written"))
+              .select("text_hash", "text_length", "at", "written", F.array_contains("names", F.col("written")).alias("is_name"))
+              .withColumn("value", F.when(F.col("is_name"), F.lower("written")).otherwise(F.col("written"))))
+    others = places.where(~F.col("is_name")).select("value").distinct().select(_kind(F.col("value")).alias("kind"), "value")
+    names = found.select(F.inline("words")).select("kind", F.lower("word").alias("value"))
+    entities = materialise(others.union(names).groupBy("value").agg(F.min("kind").alias("kind")).select("kind", "value"), "entity-values")
+    given = assign_surrogates(entities, key).select("value", "surrogate")
+    cased = (F.when(~F.col("is_name"), F.col("surrogate")).when(F.col("written") == F.upper("written"), F.upper("surrogate")).otherwise(F.initcap("surrogate")))
     swaps = (places.join(given, "value").groupBy("text_hash", "text_length")
-             .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]).alias("surrogates")))
+             .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", cased.alias("surrogate")))), lambda x: x["surrogate"]).alias("surrogates"))
+             .join(found.select("text_hash", "text_length", "names"), ["text_hash", "text_length"]))
     # A stored table can be split where thousands of documents have one text; an aggregate cannot.
-    swaps = materialise(swaps, "swaps")
-    between = F.split(text, ENTITY, -1)
-    filled = F.array_join(F.flatten(F.zip_with(between, "surrogates", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    swaps = materialise(swaps.withColumnsRenamed({"names": "names_", "surrogates": "surrogates_"}), "swaps")
+    between = F.split(text, _pattern(text, F.col("names_")), -1)
+    filled = F.array_join(F.flatten(F.zip_with(between, "surrogates_", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     joined = documents.withColumns({"text_hash_": F.xxhash64(text), "text_length_": F.length(text)}).join(
         swaps, (F.col("text_hash_") == F.col("text_hash")) & (F.col("text_length_") == F.col("text_length")), "left")
-    return joined.withColumn(text_col, F.when(F.col("surrogates").isNull(), F.col(text_col)).otherwise(filled)).select(*documents.columns)
+    return joined.withColumn(text_col, F.when(F.col("surrogates_").isNull(), F.col(text_col)).otherwise(filled)).select(*documents.columns)

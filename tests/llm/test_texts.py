@@ -81,6 +81,31 @@ def test_surrogates_keep_kind_format_and_identity(documents):
     assert names and names[2] == names[4] != "Moon" and re.fullmatch("г-жа [А-Я][а-я]+", found[6]) and found[6] != texts[6]
 
 
+def test_names_are_replaced_wherever_they_recur(documents):
+    # Made-up names.
+    texts = ["Mrs. Moon called. Moon said MOON's car, not the moon, is Moonlight.", "Then Ada Moon left. Ada and Frau Dr. Moon met José F. O'Brien.", "The Green River and Ada", "My name is Zorb Quill. Zorb!"]
+    found = {r["doc_id"]: r["text"] for r in surrogates.replace_private(documents(list(enumerate(texts))), "k").collect()}
+    first = re.fullmatch(r"Mrs\. (\w+) called\. (\w+) said (\w+)'s car, not the moon, is Moonlight\.", found[0])
+    assert first and first[1] == first[2] == first[3].capitalize() != "Moon"
+    second = re.fullmatch(r"Then (\w+a) (\w+) left\. (\w+) and Frau Dr\. (\w+) met (\w+) F\. (\w+)\.", found[1])
+    assert second and second[1] == second[3] != "Ada" and second[2] == second[4] == first[1] and second[5] != "José"
+    assert found[2] == texts[2] and re.fullmatch(r"My name is (?!Zorb)(\w+) (?!Quill)\w+\. \1!", found[3])
+
+
+def test_phone_formats_and_international_mail_addresses(documents):
+    # Made-up numbers and addresses.
+    private = ["555.123.4567", "020 7946 0958", "555 123 4567", "01 23 45 67 89", "030/1234567", "8 (499) 555-65-03", "(020) 7946 0958", "612 34 56 78", "josé.ruiz@mail.test", "иван@почта.рф"]
+    plain = ["01.02.2024", "2024-01-05", "05/06/2024 10:30", "1 000 000", "3.14159", "12.500.000"]
+    rows = [(i, f"see {value}, then") for i, value in enumerate([*private, *plain])] + [(99, "Tel. 5551234567")]
+    found = {r["doc_id"]: r["text"] for r in surrogates.replace_private(documents(rows), "k").collect()}
+    assert [text for i, text in rows[len(private):-1]] == [found[i] for i, _ in rows[len(private):-1]]
+    shape = lambda text: re.sub(r"\d", "0", text)
+    for i, value in enumerate(private[:8]):
+        assert found[i] != rows[i][1] and shape(found[i]) == shape(rows[i][1]), value
+    assert all(re.fullmatch(r"see [\w.]+@example\.org, then", found[i]) for i in (8, 9)) and "jos" not in found[8] and "иван" not in found[9]
+    assert re.fullmatch(r"Tel\. \d{10}", found[99]) and found[99] != rows[-1][1]
+
+
 def test_surrogates_stay_distinct(spark):
     values = spark.createDataFrame([("id_number", f"{i:03d}") for i in range(300)], "kind string, value string")
     given = surrogates.assign_surrogates(values, "k").collect()
