@@ -7,9 +7,11 @@ covered well enough gives its label, whatever was changed or left out in between
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,8 +19,19 @@ from pyspark.sql import functions as F
 
 #: Phrases that name a licence wherever their words stand in a row.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
+#: Creative Commons licences by their short names.
+CREATIVE_COMMONS = {"by": "attribution", "by sa": "attribution sharealike", "by nc": "attribution noncommercial", "by nd": "attribution noderivatives",
+                    "by nc sa": "attribution noncommercial sharealike", "by nc nd": "attribution noncommercial noderivatives"}
+
+
+def licence_paragraphs(least_words: int = 12) -> tuple[tuple[str, str], ...]:
+    """The paragraphs and numbered conditions of the licence texts beside this module, each with its licence's label; headings are left out."""
+    texts = sorted((f.name, f.read_text(encoding="utf-8")) for f in files("dealerpulse.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt"))
+    return tuple((re.split(r"[-.]", name)[0], part) for name, text in texts for part in re.split(r"\n\s*\n|\n(?=\s*(?:\d+|\(?[a-z])[.)]\s)", text) if len(text_words(part)) >= least_words)
+
+
 #: Opening passages of public licences and the notices by which files refer to them.
-NOTICES = (
+SHORT_NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
     ("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("apache", "licensed under the apache license version 2 0"),
@@ -27,8 +40,19 @@ NOTICES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("gpl", "licensed under the gnu general public license version 2"),
+    ("lgpl", "licensed under the gnu lesser general public license version"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "licensed under the gnu affero general public license version 3"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("epl", "licensed under the eclipse public license"),
+    ("boost", "distributed under the boost software license version 1 0"),
+    ("mit", "licensed under the mit license"),
+    ("bsd", "use of this source code is governed by a bsd style license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    *((f"cc-{short.replace(' ', '-')}", notice) for short, name in CREATIVE_COMMONS.items() for version, port in (("4 0", "international"), ("3 0", "unported"))
+      for notice in (f"licensed under cc {short} {version}", f"licensed under a creative commons {name} {version} {port} license")),
     ("proprietary", "all rights reserved"),
 )
 #: a-z, digits and all beyond ASCII make words; A-Z count as a-z.
@@ -39,6 +63,9 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
+NOTICES = SHORT_NOTICES + licence_paragraphs()
+
+
 @dataclass
 class State:
     """Runs of words that end at the same places: the longest one's length, its longest suffix elsewhere, and what follows."""
@@ -153,7 +180,17 @@ class NoticeAutomaton:
                 open_[number] = (start, end, at, length)
         for number in list(open_):
             close(number)
-        return sorted(found, key=lambda x: (x[1], x[2], x[0]))
+        return sorted(_best(found), key=lambda x: (x[1], x[2], x[0]))
+
+
+def _best(found: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """Without notices that lie where another licence's notice covers more words: licences share many passages."""
+    kept: list[tuple[str, int, int, float]] = []
+    for span in sorted(found, key=lambda x: (x[1] - x[2], -x[3])):
+        label, first, end, share = span
+        if not any(label != other and first < last and start < end and (last - start, best) > (end - first, share) for other, start, last, best in kept):
+            kept.append(span)
+    return kept
 
 
 SCAN_SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "

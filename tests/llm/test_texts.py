@@ -21,6 +21,16 @@ def test_phrases_and_notices(documents):
     assert found[4]["labels"] == "" and (found[5]["n_words"], found[5]["first_word"]) == (3, 1)
 
 
+def test_any_part_of_a_licence_gives_its_label(documents):
+    texts = {"mit": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND '
+                    "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY",
+             "bsd": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+             "zlib": "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.",
+             "epl": "Licensed under the Eclipse Public License 2.0", "cc-by": "Licensed under CC BY 4.0", "cc-by-sa": "Licensed under CC BY-SA 4.0", "cc-by-nc": "Licensed under CC BY-NC 4.0", "cc-by-nc-nd": "Licensed under CC BY-NC-ND 3.0"}
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(documents(list(enumerate(texts.values())))).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts)
+
+
 def test_longest_runs_equal_brute_force():
     automaton = licenses.NoticeAutomaton((("x", "a b a b c a b"), ("y", "b c a a b d")), (("z", "a b c"),))
     notices, rng = [b"a b a b c a b".split(), b"b c a a b d".split(), b"a b c".split()], np.random.default_rng(0)
