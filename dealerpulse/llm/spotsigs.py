@@ -1,7 +1,8 @@
 """SpotSigs fingerprints: short chains of content words at the places where common words stand.
 
 Common words are spread over running text and rare in menus and lists, so what follows them tells texts
-apart and survives edits elsewhere.  A text's signatures are hashes of these chains, its fingerprint their
+apart and survives edits elsewhere.  Where they are rare or unknown, as in other languages and in tables of
+numbers, words picked by their hash take their place, so that signatures cover every text to its end.  A text's signatures are hashes of these chains, its fingerprint their
 sorted list.  All of this is done by Spark's own functions.
 """
 
@@ -16,16 +17,27 @@ ANCHORS = ("a an and are as at be by for from has have in is it its of on or tha
            "au aux avec ce dans du elle en est et il la le les leur mais ne ou par pas pour que qui se sur un une "
            "como con del el ella los las más no para pero por su una y").split()
 
+#: Characters of scripts written without spaces, each of which counts as a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}]"
+#: One in so many words starts a chain by its hash, and after so many words without a start the next one does.
+HASH_SHARE, LONGEST_GAP = 4, 4
+
 
 def signatures(text: Column) -> Column:
     """The distinct chain hashes of a text, ascending; none for a text without content words, or null.
 
-    A chain is the next two content words after a run of common words, or after the start of the text, with a
-    sign where a common word stands between them.
+    A chain is two content words in a row, with a sign where a common word stands between them.  It starts after a
+    run of common words, at the start of the text, at a word whose hash falls in a fixed share, and after
+    ``LONGEST_GAP`` words without another start.  Only hashes and common words decide where the next chains start
+    after an edit, so it changes few of them.
     """
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
+    # The wide range first: it rules out most characters in one step.
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), rf"(?=[\u0E00-\x{{3FFFF}}])({UNSPACED})", " $1 ")
+    plain = F.regexp_replace(spaced, r"[^\p{L}\p{M}\p{N}]+", " ")
     marked = F.regexp_replace(F.concat(F.lit("^ "), plain, F.lit(" ")), rf" (?:{'|'.join(dict.fromkeys(ANCHORS))})(?= )", " ^")
-    joined = F.regexp_replace(marked, r"\^(?: +\^)+", "^")
+    picked = F.transform(F.split(marked, " +"), lambda word: F.when((word != "^") & (word != "") & (F.pmod(F.hash(word), F.lit(HASH_SHARE)) == 0), F.concat(F.lit("^ "), word)).otherwise(word))
+    joined = F.regexp_replace(F.array_join(picked, " "), r"\^[ ^]*\^", "^")
+    joined = F.regexp_replace(joined, rf"((?:(?<= )[^ ^]+ ){{{LONGEST_GAP}}})(?=[^ ^])", "$1^ ")
     chains = F.regexp_extract_all(joined, F.lit(r"\^(?=( +[^ ^]+(?: \^)?(?: [^ ^]+)?))"), F.lit(1))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.crc32(F.encode(F.trim(chain), "utf-8")))))
 

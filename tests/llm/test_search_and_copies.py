@@ -74,3 +74,13 @@ def test_similar_lists_equal_brute_force(spark):
     want = {(a, b) for a in range(24) for b in range(a + 1, 24) if near(lists[a], lists[b]) >= 0.7}
     assert {(r["a"], r["b"]) for r in spotsigs.similar_documents(signed, 0.7).collect()} == want and want
     assert {r["doc_id"]: r["representative"] for r in spotsigs.list_members(signed).collect()}[25] == 0
+
+
+def test_fingerprints_cover_texts_without_common_words(documents):
+    # Made-up texts that begin alike: Russian, Chinese and rows of numbers.
+    starts = [("первый второй", "слово{} дом{}", " "), ("第一", "{:c}{:c}", ""), ("10 20", "{} {}", " ")]
+    for first, pattern, between in starts:
+        number = (lambda i, k: 0x4E00 + 977 * i + 13 * k) if between == "" else (lambda i, k: 1000 * i + k)
+        rows = [(i, between.join([first, *(pattern.format(number(i, k), number(i, k) + 7) for k in range(40))])) for i in (1, 2, 3)]
+        for row in spotsigs.edit_fingerprints(documents(rows)).collect():
+            assert row["near_next"] < 0.2 < row["near_edited"] < 0.8
