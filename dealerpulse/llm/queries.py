@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerpulse.llm import licenses, mixing, packing, quality, search, simhash, spotsigs, surrogates, token_files, toxicity
+from dealerpulse.llm import licenses, mixing, packing, quality, search, simhash, spellings, spotsigs, surrogates, token_files, toxicity, whitening
 from dealerpulse.llm.training import labelled_sample
 from dealerpulse.session import new_work_dir
 
@@ -94,3 +94,21 @@ def document_quality(spark: SparkSession, folder: str, good_from: float = 0.3) -
     documents = _table(spark, folder, "documents")
     scored = quality.score_quality(documents, fitted_quality(documents, _table(spark, folder, "labels")))
     return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= good_from).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place on each of up to 16 principal components, a row for each component."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whitening.whole_numbers(F.col("embedding")).alias("x")).where("x is not null")
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], schema)
+    explained = F.lit((model.variances / model.total_variance).tolist()) if len(model.variances) else F.array().cast("array<double>")
+    return whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), F.lit(model.fit.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every common word of all documents with the commoner spelling it is a variant of."""
+    return spellings.group_spellings(spellings.count_words(_table(spark, folder, "documents")))
