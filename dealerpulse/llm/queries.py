@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerpulse.llm import licenses, mixing, packing, quality, search, simhash, spellings, spotsigs, surrogates, token_files, toxicity, whitening
+from dealerpulse.llm import languages, licenses, mixing, packing, quality, search, simhash, spellings, spotsigs, surrogates, token_files, toxicity, whitening
 from dealerpulse.llm.training import labelled_sample
 from dealerpulse.session import new_work_dir
 
@@ -112,3 +112,10 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Every common word of all documents with the commoner spelling it is a variant of."""
     return spellings.group_spellings(spellings.count_words(_table(spark, folder, "documents")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those with a known one."""
+    documents, held_out = _table(spark, folder, "documents"), _remainder(3) == 1
+    predicted = languages.predict_languages(documents, languages.fit_languages(documents, ~held_out))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
