@@ -33,6 +33,11 @@ def json_object(col: Column) -> Column:
     return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
+def calendar_date(col: Column) -> Column:
+    """The date of a text that writes a real one as YYYY-MM-DD; NULL for any other text."""
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), col.try_cast("date"))
+
+
 def money(col: Column) -> Column:
     """Cast an exact sum back to the money type."""
     return col.cast(MONEY)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerpulse.functions.joins import join_null_safe
+from dealerpulse.session import stored
 
 
 def unique_lines(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
@@ -188,3 +189,19 @@ def ntile_by(df: DataFrame, tiles: int, value: Column, descending: bool, tie_bre
     big = rem * (q + 1)
     tile = F.when(r <= big, F.floor((r - 1) / (q + 1)) + 1).otherwise(rem + F.floor((r - big - 1) / q) + 1)
     return ranked.withColumn(name, tile.cast("int")).drop("__o", "__v", "__cuts", "__bk", "__rn", "__off", "__n")
+
+
+def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Exact row numbers within each key, in ``order``, also where one key holds most of the rows.
+
+    Rows are dealt by ranges of (key, order), so a large key covers several ranges however many of its values are
+    equal.  They are numbered inside their range, and each range starts after the rows that earlier ones hold of the
+    same key.  ``order`` must be unique within a key.
+    """
+    dealt = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("__range", F.spark_partition_id())
+    dealt = stored(dealt, "ranges")  # where ranges end is sampled, so it must be decided once
+    local = F.row_number().over(Window.partitionBy("__range", *keys).orderBy(*order))
+    before = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(*keys, "__range").count().select(*keys, "__range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"))
+    numbered_ = join_null_safe(dealt.withColumn("__local", local), starts, [*keys, "__range"])
+    return numbered_.withColumn(name, F.col("__local") + F.col("__start")).select(*df.columns, name)

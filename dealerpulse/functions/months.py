@@ -6,6 +6,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def month_start(d: date) -> date:
     return date(d.year, d.month, 1)
@@ -17,6 +20,11 @@ def add_months(d: date, n: int) -> date:
     return date(index // 12, index % 12 + 1, 1)
 
 
+def month_number(day: Column) -> Column:
+    """Months since the year 0, so that neighbouring months differ by one."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
 @dataclass(frozen=True)
 class Months:
     """Complete months before ``as_of``: M1 is the month before as_of's month.

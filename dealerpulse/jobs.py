@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from dealerpulse import config
 from dealerpulse.operators import (
     alerts,
+    balance,
     benchmarks,
     briefs,
+    customers,
     decline,
+    outcomes,
+    outliers,
     profiles,
     quality,
     rollups,
+    scorecard,
     segmentation,
     summaries,
     targets,
@@ -469,3 +474,33 @@ def brief_invalidation_stream(spark: SparkSession, source: str) -> DataFrame:
 
 def dealer_lifecycle(spark: SparkSession, source: str) -> DataFrame:
     return rollups.dealer_lifecycle(_t(spark, source, "invoice_lines"), config.AS_OF)
+
+
+# --- explaining a dealer's figures ---------------------------------------------------------------------
+
+def visit_outcomes(spark: SparkSession, source: str) -> DataFrame:
+    return outcomes.visit_outcomes(visits.upsert_visits(_t(spark, source, "visit_changes")), _t(spark, source, "invoice_lines"))
+
+
+def category_decline_history(spark: SparkSession, source: str) -> DataFrame:
+    return decline.category_decline_history(_t(spark, source, "invoice_lines"), _t(spark, source, "categories"))
+
+
+def oversized_lines(spark: SparkSession, source: str) -> DataFrame:
+    return outliers.oversized_lines(_t(spark, source, "invoice_lines"))
+
+
+def lost_customers(spark: SparkSession, source: str) -> DataFrame:
+    return customers.lost_customers(_t(spark, source, "invoice_lines"))
+
+
+def purchase_sellout_ratio(spark: SparkSession, source: str) -> DataFrame:
+    return balance.purchase_sellout_ratio(_t(spark, source, "invoice_lines"))
+
+
+def sales_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    return balance.sales_reconciliation(_t(spark, source, "invoice_lines"), _t(spark, source, "dealer_month"))
+
+
+def region_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    return scorecard.region_scorecard(_t(spark, source, "dealer_month"), _t(spark, source, "dealer_master"))

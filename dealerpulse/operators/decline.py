@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.functions.exprs import amount, decline_kernel, fixed2, in_scope, money
 from dealerpulse.functions.frames import category_array, category_list, dated_between, listed_label, unique_lines
-from dealerpulse.functions.months import Months
+from dealerpulse.functions.months import Months, add_months, month_number
 from dealerpulse.operators.rollups import ATTRS, attribute_sets
 
 
@@ -107,6 +107,42 @@ def mom_decline(lines: DataFrame, categories: DataFrame, as_of: date = config.AS
     )
 
 
+def category_decline_history(lines: DataFrame, categories: DataFrame, first_as_of: date = date(2024, 5, 1), last_as_of: date = config.AS_OF,
+                             scope: Sequence[str] | None = config.SCOPE, deduplicated: bool = False) -> DataFrame:
+    """``mom_decline_long``'s flag for every month start in a range, and for how many months in a row it has held.
+
+    The lines are read and reduced to sums per dealer, category and month once, whatever the number of dates.  From
+    there a dealer is one row of at most categories x months sums, and each date takes its four months from it.  A
+    month without a row of the dealer ends a run.
+    """
+    cats = category_list(categories)
+    zero, last = month_number(F.lit(first_as_of)), (last_as_of.year - first_as_of.year) * 12 + last_as_of.month - first_as_of.month
+    window = dated_between(lines, (add_months(first_as_of, -4), add_months(last_as_of, 0)))
+    base = unique_lines(window.select("line_id", "invoice_date", "dealer_code", "region", "aftersales_category", "net_amount", "sales_actual"), deduplicated)
+    label = listed_label(F.col("aftersales_category"))
+    sums = base.groupBy("dealer_code", F.when(label.isin([c.label for c in cats]), label).alias("category"), (month_number(F.col("invoice_date")) - zero).alias("month")).agg(
+        money(F.sum(amount())).alias("sales"), F.max(F.coalesce(in_scope(F.col("region"), scope), F.lit(False))).alias("scoped"))
+    dealers = sums.groupBy("dealer_code").agg(F.collect_list(F.struct("category", "month", "sales", "scoped")).alias("sums"))
+    # Dates at which the dealer has an in-scope line in one of the three months before.
+    scoped = F.transform(F.filter("sums", lambda x: x["scoped"]), lambda x: x["month"])
+    dates = F.filter(F.sequence(F.lit(0), F.lit(last)), lambda i: F.arrays_overlap(scoped, F.array(i - 1, i - 2, i - 3)))
+    grid = dealers.withColumn("dates", dates).select("dealer_code", "dates", "sums", F.explode(category_array(cats)).alias("c"))
+    own = F.filter("sums", lambda x: x["category"] == F.col("c.category"))
+    by_month = F.map_from_entries(F.transform(own, lambda x: F.struct(x["month"], x["sales"])))
+    rows = grid.select("dealer_code", F.col("c.category").alias("category"), by_month.alias("sales"), F.explode("dates").alias("i"))
+    series = rows.select("dealer_code", "category", "i", *[money(F.coalesce(F.col("sales")[F.col("i") - n], F.lit(0))).alias(f"m{n}") for n in (4, 3, 2, 1)])
+    count, avg = decline_kernel([F.col("m4"), F.col("m3"), F.col("m2"), F.col("m1")])
+    flagged = series.select("dealer_code", "category", "i", count.alias("decline_month_count"), avg.alias("avg_decline_pct"), (count >= 2).alias("in_decline"))
+    # Within a run the date's number and the row's number rise together.
+    kept = ["dealer_code", "category", "in_decline"]
+    runs = flagged.withColumn("run", F.col("i") - F.row_number().over(Window.partitionBy(*kept).orderBy("i")))
+    length = F.row_number().over(Window.partitionBy(*kept, "run").orderBy("i"))
+    return runs.select(
+        F.add_months(F.lit(add_months(first_as_of, 0)), F.col("i")).alias("as_of"), "dealer_code", "category", "decline_month_count", "avg_decline_pct", "in_decline",
+        F.when(F.col("in_decline"), length).otherwise(0).alias("months_in_decline"),
+    )
+
+
 def customer_trend(lines: DataFrame, as_of: date = config.AS_OF, scope: Sequence[str] | None = config.SCOPE,
                    deduplicated: bool = False, attr_sets: DataFrame | None = None) -> DataFrame:
     """Distinct customers per dealer in M4..M1 and a decline label.

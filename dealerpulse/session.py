@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "dealerpulse", shuffle_partitions: int = 8,
@@ -65,3 +65,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back: several uses share one computation, which no lost
+    executor undoes."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
