@@ -27,10 +27,16 @@ def trimmed(col: Column) -> Column:
 def json_object(col: Column) -> Column:
     """The fields of a JSON object as text, nested ones as JSON; NULL for anything but exactly one object.
 
-    As the only element of an array, text after the object or a second value cannot pass unseen.
+    Spark stops reading where a value is complete, whatever follows.  So the text is also read as a part of a larger
+    object: text that closes or continues that part leaves its last field unread or adds further ones.  That field holds
+    a hash of the text, which the text itself cannot name.
     """
-    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    strict = {"allowSingleQuotes": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>", strict)
+    end = F.xxhash64(col).cast("string")
+    around = F.from_json(F.concat(F.lit('{"text":['), col, F.lit('],"end":"'), end, F.lit('"}')), "map<string,string>", strict)
+    whole = (F.size(F.map_keys(around)) == 2) & (F.get(F.map_values(around), F.lit(1)) == end)
+    return F.when(whole & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
 
 
 def calendar_date(col: Column) -> Column:

@@ -11,6 +11,7 @@ from dealerpulse import config
 from dealerpulse.functions.exprs import amount, calendar_date, money
 from dealerpulse.functions.frames import unique_lines
 from dealerpulse.functions.months import month_number, month_start
+from dealerpulse.session import stored
 
 
 def _change_pct(before: Column, after: Column) -> Column:
@@ -31,6 +32,7 @@ def visit_outcomes(visits: DataFrame, lines: DataFrame, as_of: date = config.AS_
 
     dated = lines.where(F.col("invoice_date") < F.lit(current)).select("line_id", "dealer_code", "invoice_date", "net_amount", "sales_actual")
     own = unique_lines(dated, deduplicated).groupBy("dealer_code", month_number(F.col("invoice_date")).alias("month")).agg(F.sum(amount()).alias("sales"))
+    own, done = stored(own, "monthly-sales"), stored(done, "submitted-visits")
     everyone = own.groupBy(F.lit(None).cast("string").alias("dealer_code"), "month").agg(F.sum("sales").alias("sales"))
     visited = done.select("dealer_code", "month").distinct()
     visited = visited.union(visited.select(F.lit(None).cast("string"), "month").distinct()).withColumn("sales", F.lit(0))
