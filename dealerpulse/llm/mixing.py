@@ -117,14 +117,14 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
                 shards: int = 256, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
     """Draw a mix of all sources: a table of documents and one of what the mix takes from them.
 
-    The first has (doc_id, size, source, source_size, target, place); the second has (place, shard, slot, pass,
+    The first has (doc_id, text_hash, size, source, source_size, target, place); the second has (place, shard, slot, pass,
     first_word, last_word), a row for each run of a document's words in a block of a shard.  ``place`` tells rows
     apart that repeat an id.  Empty texts have no rows in the second.  The same input gives the same mix.  The
     driver holds a few numbers for each source and shard.
     """
     spark = documents.sparkSession
     sizes = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), n_words(F.col(text_col)).alias("size"),
-                             F.pmod(F.xxhash64(id_col), F.lit(PARTS)).cast("int").alias("part"))
+                             F.xxhash64(text_col).alias("text_hash"), F.pmod(F.xxhash64(id_col), F.lit(PARTS)).cast("int").alias("part"))
     sizes = materialise(sizes, "sizes")
     parts = sizes.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     totals = {row["source"]: row["n"] for row in parts.groupBy("source").agg(F.sum("part_size").alias("n")).collect()}
@@ -137,11 +137,11 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("source", "part", F.coalesce(F.sum("part_size").over(earlier("source").orderBy("part")), F.lit(0)).alias("part_start"))
     starts = starts.join(numbers, starts["source"].eqNullSafe(numbers["source"])).drop(numbers["source"])
-    within = F.coalesce(F.sum("size").over(earlier("source", "part").orderBy("doc_id", "size")), F.lit(0))
-    nth = F.row_number().over(Window.partitionBy("source", "part").orderBy("doc_id", "size"))
+    within = F.coalesce(F.sum("size").over(earlier("source", "part").orderBy("doc_id", "size", "text_hash")), F.lit(0))
+    nth = F.row_number().over(Window.partitionBy("source", "part").orderBy("doc_id", "size", "text_hash"))
     laid = sizes.withColumns({"within": within, "nth": nth}).alias("d").join(starts.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.part") == F.col("s.part")))
     place = F.struct("source_no", F.col("d.part").alias("part"), "nth").alias("place")
-    laid = materialise(laid.select("doc_id", "size", F.col("d.source").alias("source"), "source_size", "target", "source_no", (F.col("part_start") + F.col("within")).alias("start"), place), "laid-out")
+    laid = materialise(laid.select("doc_id", "text_hash", "size", F.col("d.source").alias("source"), "source_size", "target", "source_no", (F.col("part_start") + F.col("within")).alias("start"), place), "laid-out")
 
     drawn = draw_shards([p.slots for p in plans], shards, seed)
     firsts = np.cumsum(drawn, axis=0) - drawn
@@ -157,6 +157,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     slots = takes.select("*", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("slot"))
     slots = slots.select("shard", "source_no", "slot", F.floor(F.col("slot") / F.col("blocks")).alias("pass"), block_of("slot", "blocks", "key").alias("block"),
                          F.when(F.col("slot") == F.col("slots") - 1, F.col("last_words")).otherwise(block_words).alias("take"))
+    slots = materialise(slots, "slots")  # a few rows made many: only once stored is its size known where joins are planned
     end = F.col("start") + F.col("size")
     spans = laid.where("size > 0").select("place", "source_no", "start", end.alias("end"), F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))
     edge = F.col("block") * block_words
@@ -188,10 +189,13 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 def mixed_documents(documents: DataFrame, laid: DataFrame, taken: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents as the mix takes them, with all their columns: each text is what every pass takes of it, pass after pass.
 
-    Documents of which the mix takes nothing go.  Rows that repeat an id must not occur.
+    Documents of which the mix takes nothing go.  Every row counts for itself, also without an id or where rows repeat
+    an id or a text.
     """
-    spans = F.collect_list(F.struct("pass", "first_word", "last_word")).alias("mixed_spans")
-    spans = taken.groupBy("place").agg(spans).join(laid.select("place", F.col("doc_id").alias("mixed_id")), "place").drop("place")
+    spans = F.collect_list(F.struct("pass", "first_word", "last_word")).alias("spans")
+    spans = taken.groupBy("place").agg(spans).join(laid.select("place", F.coalesce("doc_id", F.lit(-1)).alias("mixed_id"), F.col("text_hash").alias("mixed_hash")), "place")
+    # Equal rows share what the mix takes of each of them: the first row gets the first list, and so on.
+    spans = spans.groupBy("mixed_id", "mixed_hash").agg(F.array_sort(F.collect_list(F.struct("place", "spans"))).alias("mixed_rows"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -203,5 +207,8 @@ def mixed_documents(documents: DataFrame, laid: DataFrame, taken: DataFrame, id_
             out.append("\n".join(cut_words(text, passes[n]) for n in sorted(passes)))
         return pd.Series(out, dtype=object)
 
-    joined = documents.join(spans, documents[id_col] == spans["mixed_id"])
-    return joined.withColumn(text_col, cut(text_col, "mixed_spans")).select(*documents.columns)
+    keyed = documents.withColumns({"row_id_": F.coalesce(F.col(id_col).cast("long"), F.lit(-1)), "row_hash_": F.xxhash64(text_col)})
+    joined = keyed.join(spans, (keyed["row_id_"] == spans["mixed_id"]) & (keyed["row_hash_"] == spans["mixed_hash"]))
+    nth = F.row_number().over(Window.partitionBy("row_id_", "row_hash_").orderBy("row_id_"))
+    own = joined.withColumn("mixed_spans", F.get("mixed_rows", nth - 1)["spans"]).where("mixed_spans is not null")
+    return own.withColumn(text_col, cut(text_col, "mixed_spans")).select(*documents.columns)

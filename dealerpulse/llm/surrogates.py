@@ -36,9 +36,11 @@ PHONES = (
     r"[6-9]\d{2}(?: \d{2}){3}",
     r"(?<=(?i:phone|tel|fax|mobile|call|telefon|handy|mobil|téléphone|teléfono|móvil|тел|телефон)[.:]{0,2} {0,2})\d{2,5}(?:[ ./-]?\d{2,5}){1,5}",
 )
-#: Kinds of entities other than names, the first that matches counting: what is found in a text.
+#: Kinds of entities other than names, the first that matches counting: what is found in a text.  Groups of characters
+#: repeat a bounded number of times here and below (a host name has at most 127 labels): Java's matcher takes stack for
+#: each repeat of a group, though not for single characters.
 KINDS = {
-    "email": rf"(?:(?<!{MAILBOX}){MAILBOX}++|[{UNSPACED}]++)@(?:[\p{{L}}\p{{M}}\d-]+\.)+(?:[A-Za-z]{{2,}}|\p{{L}}{{2,}})",
+    "email": rf"(?:(?<!{MAILBOX}){MAILBOX}++|[{UNSPACED}]++)@(?:[\p{{L}}\p{{M}}\d-]{{1,63}}\.){{1,126}}(?:[A-Za-z]{{2,63}}|\p{{L}}{{2,63}})",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "secret": r"(?<!\w)(?:(?=[A-Fa-f]*\d)[A-Fa-f0-9]{32,}|(?:AKIA|ghp_|sk-|xox[bp]-)[\w-]{16,})(?!\w)",
     "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)",
@@ -54,10 +56,10 @@ FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Mme\.?|Mlle\.?|Madame|Mademoiselle|Sra\
 MALE_TITLES = r"Mr\.?|Herrn?|M\.|Monsieur|Sr\.?|Señor|Don|г-н|Г-н|[Гг]осподин"
 OTHER_TITLES = r"Dr\.?|Dra\.?|Prof\.?|Professor|Professorin|Doctor|Doctora|Docteur"
 FEMALE_TITLES, MALE_TITLES, OTHER_TITLES = (f"{titles}|{titles.upper()}" for titles in (FEMALE_TITLES, MALE_TITLES, OTHER_TITLES))
-TITLES = rf"(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES}) )+"
+TITLES = rf"(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES}) ){{1,5}}"
 #: A name's capitalised word, without an 's after it.
-NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’-]\p{Lu})+"
-BETWEEN = r"(?:\p{Lu}\. ?|(?:van|von|vom|zu|der|den|de|del|della|di|da|du|la|le|el|al|bin|ibn|y) )*"
+NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]*+){0,5}|(?:['’-]\p{Lu}[\p{L}\p{M}]*+){1,5})"
+BETWEEN = r"(?:\p{Lu}\. ?|(?:van|von|vom|zu|der|den|de|del|della|di|da|du|la|le|el|al|bin|ibn|y) ){0,5}"
 INTRODUCTIONS = "[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
 
 
@@ -74,6 +76,8 @@ def _given_names() -> str:
 NAMES = (rf"(?=[\p{{Lu}}гmijм])(?<![\p{{L}}\p{{M}}\d])(?:(?=[\p{{Lu}}г][\p{{L}}\p{{M}}-]*+\.? (?:\p{{Lu}}|\p{{Ll}}{{1,3}} ))"
          rf"(?:{TITLES}{BETWEEN}{NAME_WORD}(?: {BETWEEN}{NAME_WORD}){{0,2}}|(?:{_given_names()})(?:-{NAME_WORD})? {BETWEEN}{NAME_WORD}(?: {BETWEEN}{NAME_WORD})?)"
          rf"|(?:{INTRODUCTIONS}) {BETWEEN}{NAME_WORD}(?: {BETWEEN}{NAME_WORD}){{0,2}})")
+#: What an international number starts with: + and the code of a country or region, of one digit, three or two.
+COUNTRY_CODE = r"^\+(?:1|7|(?:2[1-689]|3[578]|42|5[09]|6[789]|8[0578]|9[679])\d|\d\d)"
 #: What names are made of: two syllables and an ending by gender, and the Cyrillic letters for the same sounds.
 SYLLABLES = [a + b for a in "bdfgklmnprstvz" for b in "aeiou"]
 ENDINGS = {"female": ["na", "ra", "la", "ta", "da", "ma"], "male": ["n", "r", "l", "t", "d", "m"]}
@@ -106,6 +110,16 @@ def _same_format(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), changed), "")
 
 
+def _card(value: Column, digest: Column) -> Column:
+    """Another card number of the same issuer: its first two digits stay, and its last one is a valid check digit."""
+    made = F.concat(F.substring(value, 1, 2), _same_format(F.substring(value, F.lit(3), F.length(value)), digest))
+    digits = F.reverse(F.split(F.regexp_replace(made, "[^0-9]", ""), ""))
+    twice = lambda d: F.when(d > 4, d * 2 - 9).otherwise(d * 2)
+    parts = F.transform(digits, lambda d, i: F.when(i == 0, 0).when(i % 2 == 1, twice(d.cast("int"))).otherwise(d.cast("int")))
+    check = F.pmod(-F.aggregate(parts, F.lit(0), lambda total, d: total + d), F.lit(10))
+    return F.concat(F.substring(made, F.lit(1), F.length(made) - 1), check.cast("string"))
+
+
 def _name(kind: Column, digest: Column, value: Column, attempt: int) -> Column:
     """A made-up name of the same gender and script in lower case, longer after every third attempt."""
     pick = lambda options, at: F.element_at(F.lit(options), _number(digest, at, len(options)) + 1)
@@ -140,7 +154,9 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     host = F.regexp_extract(value, "@(.*)$", 1)
     email = F.concat(_same_format(F.regexp_extract(value, "^([^@]*)@", 1), digest), F.lit("."), F.substring(digest, 1, 6), F.lit("@"),
                      F.when(F.upper(host) == host, "EXAMPLE.ORG").otherwise("example.org"))
-    return F.when(kind == "ip", octets).when(kind == "email", email).when(kind.isin("surname", "female", "male"), _name(kind, digest, value, attempt)).otherwise(_same_format(value, digest))
+    code = F.regexp_extract(value, COUNTRY_CODE, 0)
+    phone = F.concat(code, _same_format(F.substring(value, F.length(code) + 1, F.length(value)), digest))
+    return F.when(kind == "ip", octets).when(kind == "phone", phone).when(kind == "card", _card(value, digest)).when(kind == "email", email).when(kind.isin("surname", "female", "male"), _name(kind, digest, value, attempt)).otherwise(_same_format(value, digest))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -161,12 +177,25 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def has_private(text: Column) -> Column:
+    """Whether a text holds any name or other entity."""
+    return text.rlike(NAMES) | F.when(text.contains("@"), text.rlike(ENTITY)).otherwise(text.rlike(WITHOUT_MAIL))
+
+
 def replace_private(documents: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, with every entity in their texts replaced; other text stays as it is.
 
-    Null and empty texts, and texts without entities, are unchanged.
+    Null and empty texts, and texts without entities, are unchanged.  These are never moved or stored: texts are
+    searched once for the documents to change, and again for those to pass on.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    private = materialise(documents.where(has_private(text)), "private-documents")
+    return documents.where(~has_private(text)).union(_replaced(private, key, text_col))
+
+
+def _replaced(documents: DataFrame, key: str, text_col: str) -> DataFrame:
+    """``replace_private`` for documents that all hold entities."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
     named = documents.select(F.xxhash64(text).alias("text_hash"), F.length(text).alias("text_length"), text.alias("text"), name_words(text).alias("words"))
     written = F.flatten(F.transform("words.word", lambda word: F.array(word, F.upper(word), F.initcap(word))))
     # The longest first, so that no name is taken for the start of another.
