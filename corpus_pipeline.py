@@ -6,7 +6,7 @@ stage's documents.  ``folder`` holds the other input tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerpulse.llm import mixing, packing, quality, queries, simhash, surrogates
@@ -25,12 +25,14 @@ def drop_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Documents without an id belong to no group and stay.
+    Documents without an id belong to no group and stay; of rows that repeat both id and text one stays.
     """
     pass_few_texts(spark)
     groups = simhash.near_copies(docs)
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    kept = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti").withColumn("text_hash_", F.xxhash64("text"))
+    same = Window.partitionBy("doc_id", "text_hash_").orderBy("text_hash_")
+    return kept.withColumn("nth_", F.row_number().over(same)).where("nth_ = 1").select(*docs.columns)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
