@@ -4,8 +4,8 @@ tiles, one-row totals and the category list.
 Per-key picks are aggregations (``max_by`` / ``min_by`` with partial,
 map-side aggregation), never windows partitioned by dealer: one dealer may
 hold a large share of all rows, and a window would sort all of them in one
-task.  For the same reason tiles are numbered inside value ranges
-(``ntile_by``) rather than over a whole group.
+task.  For the same reason rows are numbered inside ranges (``row_numbers``)
+rather than over a whole group, and tiles follow from these numbers.
 """
 
 from __future__ import annotations
@@ -137,71 +137,35 @@ def listed_label(col: Column, unknown_takes_literal: bool = True) -> Column:
 
 
 def ntile_by(df: DataFrame, tiles: int, value: Column, descending: bool, tie_break: Sequence[Column],
-             partition: Sequence[str] = (), buckets: int = 64, name: str = "tile") -> DataFrame:
-    """Exact ``ntile(tiles)`` over ``value`` (then ``tie_break``), within ``partition``, without a
-    window that holds a whole group in one task.
-
-    The value range of each group is cut into about ``buckets`` contiguous
-    ranges at approximate percentiles; rows are numbered inside their range
-    (a window over one range only), ranges are offset by the counts of the
-    ranges before them, and the tile follows from the global rank with
-    NTILE's rule (sizes differ by at most one, earlier tiles larger).  The
-    cut points only split the key space, so ranks are exact.  ``value`` must
-    not be NULL.
+             partition: Sequence[str] = (), name: str = "tile") -> DataFrame:
+    """Exact ``ntile(tiles)`` over ``value`` (then ``tie_break``), within ``partition``, without a window that holds a
+    whole group or all rows of one value in one task.
+
+    The tile follows from the row's number and its group's size with NTILE's rule (sizes differ by at most one,
+    earlier tiles larger).  ``value`` must not be NULL.
     """
-    keys = list(partition)
-    probs = [i / buckets for i in range(1, buckets)]
-    keyed = df.withColumn("__o", value).withColumn("__v", value.cast("double"))
-    cuts = keyed.groupBy(*keys).agg(F.percentile_approx("__v", probs, 10000).alias("__cuts"))
-    if keys:
-        keyed = join_null_safe(keyed, cuts, keys)
-    else:
-        keyed = with_scalars(keyed, cuts)
-    if descending:
-        bucket = F.size(F.filter("__cuts", lambda c: F.col("__v") < c))
-        order = [F.col("__o").desc(), *tie_break]
-    else:
-        bucket = F.size(F.filter("__cuts", lambda c: c < F.col("__v")))
-        order = [F.col("__o").asc(), *tie_break]
-    local = keyed.withColumn("__bk", bucket).withColumn(
-        "__rn", F.row_number().over(Window.partitionBy(*keys, "__bk").orderBy(*order))
-    )
-    counts = local.groupBy(*keys, "__bk").agg(F.count(F.lit(1)).alias("__c"))
-    if keys:
-        before = Window.partitionBy(*keys).orderBy("__bk").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(
-            *keys, "__bk",
-            F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
-            F.sum("__c").over(Window.partitionBy(*keys)).alias("__n"),
-        )
-        ranked = join_null_safe(local, offsets, [*keys, "__bk"])
-    else:
-        # At most `buckets` counts: prefix sums over one sorted array.
-        arr = counts.agg(F.array_sort(F.collect_list(F.struct("__bk", "__c"))).alias("__a"))
-        offsets = arr.select(F.posexplode("__a").alias("__p", "__e"), "__a").select(
-            F.col("__e.__bk").alias("__bk"),
-            F.aggregate(F.slice("__a", 1, F.col("__p")), F.lit(0).cast("long"), lambda acc, x: acc + x["__c"]).alias("__off"),
-            F.aggregate("__a", F.lit(0).cast("long"), lambda acc, x: acc + x["__c"]).alias("__n"),
-        )
-        ranked = local.join(F.broadcast(offsets), "__bk")
-    r, n = F.col("__rn") + F.col("__off"), F.col("__n")
+    order = F.col("__value").desc() if descending else F.col("__value").asc()
+    ranked = row_numbers(df.withColumn("__value", value), list(partition), [order, *tie_break], "__row", "__rows")
+    r, n = F.col("__row"), F.col("__rows")
     q, rem = F.floor(n / tiles), n % tiles
     big = rem * (q + 1)
     tile = F.when(r <= big, F.floor((r - 1) / (q + 1)) + 1).otherwise(rem + F.floor((r - big - 1) / q) + 1)
-    return ranked.withColumn(name, tile.cast("int")).drop("__o", "__v", "__cuts", "__bk", "__rn", "__off", "__n")
+    return ranked.withColumn(name, tile.cast("int")).drop("__value", "__row", "__rows")
 
 
-def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank", size: str | None = None) -> DataFrame:
     """Exact row numbers within each key, in ``order``, also where one key holds most of the rows.
 
     Rows are dealt by ranges of (key, order), so a large key covers several ranges however many of its values are
     equal.  They are numbered inside their range, and each range starts after the rows that earlier ones hold of the
-    same key.  ``order`` must be unique within a key.
+    same key.  ``order`` must be unique within a key.  ``size`` names a column for the number of rows of the key.
     """
     dealt = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("__range", F.spark_partition_id())
     dealt = stored(dealt, "ranges")  # where ranges end is sampled, so it must be decided once
     local = F.row_number().over(Window.partitionBy("__range", *keys).orderBy(*order))
     before = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy(*keys, "__range").count().select(*keys, "__range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"))
+    starts = dealt.groupBy(*keys, "__range").count().select(*keys, "__range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"),
+                                                             F.sum("count").over(Window.partitionBy(*keys)).alias("__size"))
     numbered_ = join_null_safe(dealt.withColumn("__local", local), starts, [*keys, "__range"])
-    return numbered_.withColumn(name, F.col("__local") + F.col("__start")).select(*df.columns, name)
+    sizes = [F.col("__size").alias(size)] if size else []
+    return numbered_.select(*df.columns, (F.col("__local") + F.col("__start")).alias(name), *sizes)

@@ -12,6 +12,7 @@ import os
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.operators import (
@@ -21,10 +22,12 @@ from dealerpulse.operators import (
     briefs,
     customers,
     decline,
+    history,
     outcomes,
     outliers,
     profiles,
     quality,
+    reach,
     rollups,
     scorecard,
     segmentation,
@@ -38,7 +41,7 @@ from dealerpulse.plans import briefs as plan_briefs
 from dealerpulse.plans import kpi_run
 from dealerpulse.plans.briefs import BriefInputs
 from dealerpulse.plans.kpi_run import KpiRun
-from dealerpulse.session import new_work_dir
+from dealerpulse.session import new_work_dir, stored
 from dealerpulse.sources import csv_io, snapshots, tables, versioned
 from dealerpulse.sources.tables import SalesTables, load_sales_tables, read_table
 from dealerpulse.streaming import briefs as stream_briefs
@@ -136,12 +139,13 @@ def _tables(spark: SparkSession, source: str) -> SalesTables:
     return load_sales_tables(spark, source)
 
 
-def _run(spark: SparkSession, source: str, as_of: date = config.AS_OF) -> KpiRun:
-    return KpiRun(_tables(spark, source), as_of, config.SCOPE)
+def _run(spark: SparkSession, source: str, as_of: date = config.AS_OF, share: bool = False) -> KpiRun:
+    """A KPI run; ``share`` caches what several sections need, which the caller then releases."""
+    return KpiRun(_tables(spark, source), as_of, config.SCOPE, share)
 
 
 def _brief_inputs(spark: SparkSession, source: str, run_date: str = config.RUN_DATE) -> BriefInputs:
-    return BriefInputs(_run(spark, source), run_date, _t(spark, source, "visit_changes"), _t(spark, source, "kpi_metadata"),
+    return BriefInputs(_run(spark, source, share=True), run_date, _t(spark, source, "visit_changes"), _t(spark, source, "kpi_metadata"),
                        new_work_dir(spark, "sections"))
 
 
@@ -180,11 +184,11 @@ def approx_peer_medians(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_mix_gaps(spark: SparkSession, source: str) -> DataFrame:
-    return _brief_inputs(spark, source).mix_gaps()
+    return briefs.top_mix_gaps(build_category_mix(spark, source), _t(spark, source, "categories"))
 
 
 def top_cross_sell_gaps(spark: SparkSession, source: str) -> DataFrame:
-    return _brief_inputs(spark, source).cross_sell()
+    return briefs.top_cross_sell_gaps(build_basket_gaps(spark, source))
 
 
 def kpi_guidance(spark: SparkSession, source: str) -> DataFrame:
@@ -204,14 +208,14 @@ def parse_brief_responses(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stale_briefs(spark: SparkSession, source: str) -> DataFrame:
-    inputs = _brief_inputs(spark, source)
-    return briefs.stale_briefs(inputs.profiles(), _t(spark, source, "brief_store"), inputs.changes, config.RUN_DATE)
+    dealers = _run(spark, source).dealer_codes()
+    return briefs.stale_briefs(dealers, _t(spark, source, "brief_store"), _t(spark, source, "visit_changes"), config.RUN_DATE)
 
 
 def brief_lookup(spark: SparkSession, source: str, codes: list[str] | None = None) -> DataFrame:
     """Stored briefs that are still valid for their dealer's current profile."""
-    inputs = _brief_inputs(spark, source)
-    return briefs.brief_lookup(inputs.profiles(), _t(spark, source, "brief_store"), inputs.changes, config.RUN_DATE, codes)
+    current = stored(_run(spark, source).dealer_codes(), "dealer-codes").withColumn("run_date", F.lit(config.RUN_DATE))
+    return briefs.brief_lookup(current, _t(spark, source, "brief_store"), _t(spark, source, "visit_changes"), config.RUN_DATE, codes)
 
 
 # --- summaries, profiles and alerts -------------------------------------------------------------
@@ -276,7 +280,7 @@ def index_by_dealer(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, source: str, as_of: date = config.AS_OF, run_date: str = config.RUN_DATE) -> DataFrame:
-    run = _run(spark, source, as_of)
+    run = _run(spark, source, as_of, share=True)
     return kpi_run.written_profiles(spark, run, new_work_dir(spark, "sections"), run_date)
 
 
@@ -315,7 +319,7 @@ def segment_alerts(spark: SparkSession, source: str) -> DataFrame:
 def dealer_alert_board(spark: SparkSession, source: str) -> DataFrame:
     """Combined alerts per dealer, from the sections that were written for its profile."""
     folder = new_work_dir(spark, "sections")
-    stored = kpi_run.written_profiles(spark, _run(spark, source), folder, config.RUN_DATE)
+    stored = kpi_run.written_profiles(spark, _run(spark, source, share=True), folder, config.RUN_DATE)
 
     def section(name: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
@@ -504,3 +508,12 @@ def sales_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 def region_scorecard(spark: SparkSession, source: str) -> DataFrame:
     return scorecard.region_scorecard(_t(spark, source, "dealer_month"), _t(spark, source, "dealer_master"))
+
+
+def dealer_attribute_history(spark: SparkSession, source: str) -> DataFrame:
+    return history.dealer_attribute_history(_t(spark, source, "invoice_lines"))
+
+
+def customer_reach(spark: SparkSession, source: str) -> DataFrame:
+    """Customers of the last twelve months at every month, from summaries stored for any other range."""
+    return reach.customer_reach(stored(reach.customer_summaries(_t(spark, source, "invoice_lines")), "customer-summaries"))

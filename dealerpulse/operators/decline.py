@@ -38,28 +38,28 @@ def mom_decline_long(lines: DataFrame, categories: DataFrame, as_of: date = conf
                      scope: Sequence[str] | None = config.SCOPE, deduplicated: bool = False) -> DataFrame:
     """Per in-scope dealer and listed category: sales in M4..M1 and the decline flag.
 
-    Dealers are those with an in-scope line in M1..M3.  The dealer x category
-    grid is zero-filled (explode of the fixed category list, no join), so
-    unlisted labels drop out and silent categories show zeros.
+    Dealers are those with an in-scope line in M1..M3.  The lines are read once and reduced to one row for each dealer
+    and label; a dealer's few rows then fill the fixed category list, without a join, so unlisted labels drop out and
+    silent categories show zeros.
     """
     cats = category_list(categories)
-    months = Months(as_of)
     recent = _recent_lines(
-        lines, months, 4,
+        lines, Months(as_of), 4,
         ["dealer_code", "region", "aftersales_category", "net_amount", "sales_actual"], deduplicated,
-    ).withColumn("category", listed_label(F.col("aftersales_category")))
-    dealers = recent.filter((F.col("mi") <= 3) & in_scope(F.col("region"), scope)).select("dealer_code").distinct()
-    sums = (
-        recent.filter(F.col("category").isin([c.label for c in cats]))
-        .groupBy("dealer_code", "category")
-        .agg(*[F.sum(F.when(F.col("mi") == n, amount())).alias(f"m{n}") for n in (4, 3, 2, 1)])
     )
-    grid = dealers.select("dealer_code", F.explode(category_array(cats)).alias("c")).select(
-        "dealer_code", "c.category_order", "c.category"
+    label = listed_label(F.col("aftersales_category"))
+    month_sums = [F.sum(F.when(F.col("mi") == n, amount())).alias(f"m{n}") for n in (4, 3, 2, 1)]
+    sums = recent.groupBy("dealer_code", F.when(label.isin([c.label for c in cats]), label).alias("category")).agg(
+        *month_sums, F.max((F.col("mi") <= 3) & F.coalesce(in_scope(F.col("region"), scope), F.lit(False))).alias("scoped")
     )
-    filled = grid.join(sums, ["dealer_code", "category"], "left").select(
+    dealers = sums.groupBy("dealer_code").agg(
+        F.collect_list(F.struct("category", "m4", "m3", "m2", "m1")).alias("sums"), F.max("scoped").alias("scoped")
+    ).filter("scoped")
+    grid = dealers.select("dealer_code", "sums", F.explode(category_array(cats)).alias("c"))
+    own = F.get(F.filter("sums", lambda x: x["category"] == F.col("c.category")), F.lit(0))
+    filled = grid.select("dealer_code", F.col("c.category").alias("category"), F.col("c.category_order").alias("category_order"), own.alias("own")).select(
         "dealer_code", "category", "category_order",
-        *[money(F.coalesce(F.col(f"m{n}"), F.lit(0))).alias(f"m{n}") for n in (4, 3, 2, 1)],
+        *[money(F.coalesce(F.col("own")[f"m{n}"], F.lit(0))).alias(f"m{n}") for n in (4, 3, 2, 1)],
     )
     count, avg = decline_kernel([F.col("m4"), F.col("m3"), F.col("m2"), F.col("m1")])
     return filled.select(

@@ -46,16 +46,15 @@ def validation_summary(validated: DataFrame) -> DataFrame:
     return validated.select("line_id", "copies", "status", "reasons")
 
 
-def write_validated(validated: DataFrame, path: str, files_per_month: int = 8) -> DataFrame:
+def write_validated(validated: DataFrame, path: str) -> DataFrame:
     """Write every line once, by status and invoice month, and return the stored table.
 
-    Source columns are unchanged.  The lines of a month are dealt to at most ``files_per_month`` tasks, so the
-    number of files depends on neither the number of tasks nor of partitions.
+    Source columns are unchanged.  Lines are dealt by status and month; Spark then splits what is large among several
+    tasks and merges what is small, so both tasks and files follow the size of a month.
     """
     cols = [F.col("line_id") if c == "line_id" else F.col("row")[c].alias(c) for c in INVOICE_LINES.fieldNames()]
     rows = validated.select(*cols, "copies", "reasons", "status", F.trunc(F.col("row")["invoice_date"], "month").alias("invoice_month"))
-    dealt = rows.repartition("status", "invoice_month", F.pmod(F.xxhash64("line_id"), F.lit(files_per_month)))
-    dealt.write.partitionBy("status", "invoice_month").parquet(path)
+    rows.hint("rebalance", F.col("status"), F.col("invoice_month")).write.partitionBy("status", "invoice_month").parquet(path)
     return validated.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.functions.exprs import amount, in_scope, money, purchase_amount, round_half_away
 from dealerpulse.functions.frames import dated_between, unique_lines
+from dealerpulse.functions.joins import join_null_safe
 from dealerpulse.functions.months import add_months, month_start
 from dealerpulse.operators.rollups import LATEST_ATTRS, dealer_latest_attrs
 
@@ -191,7 +192,7 @@ def turnover_recency_flag(lines: DataFrame, start: date = date(2026, 6, 1), end:
                           ref_date: date = date(2026, 8, 31), deduplicated: bool = False) -> DataFrame:
     """Dealers with turnover above their country's mean and few (< 2) or stale (> 30 days) invoices.
 
-    The country mean is a window over dealer-grain rows (one per dealer).
+    The country mean is aggregated from dealer-grain rows and joined back.
     """
     base = unique_lines(
         dated_between(lines, (start, end)).select(
@@ -204,12 +205,12 @@ def turnover_recency_flag(lines: DataFrame, start: date = date(2026, 6, 1), end:
         F.countDistinct("invoice_number").alias("invoice_count"),
         F.max("invoice_date").alias("last_date"),
     )
-    country = Window.partitionBy("country")
-    mean = F.sum("turnover").over(country).cast("double") / F.count(F.lit(1)).over(country).cast("double")
-    return per_dealer.select(
+    mean = F.sum("turnover").cast("double") / F.count(F.lit(1)).cast("double")
+    with_mean = join_null_safe(per_dealer, per_dealer.groupBy("country").agg(mean.alias("avg_turnover")), ["country"])
+    return with_mean.select(
         "country", "dealer_code", "turnover", "invoice_count",
         F.datediff(F.lit(ref_date), F.col("last_date")).cast("int").alias("recency_days"),
-        mean.alias("avg_turnover"),
+        "avg_turnover",
     ).select(
         "*",
         (F.col("turnover").cast("double") > F.col("avg_turnover")).alias("high_turnover"),

@@ -55,7 +55,8 @@ class BriefInputs:
         return visits.last_submitted_visit(visits.upsert_visits(self.changes))
 
     def digest(self) -> DataFrame:
-        return briefs.last_visit_digest(self.profiles(), self.last_visits())
+        """Digests of all profiled dealers; their codes are enough, unless profiles are there already."""
+        return briefs.last_visit_digest(self._profiles if self._profiles is not None else self.run.dealer_codes(), self.last_visits())
 
     def guidance(self) -> DataFrame:
         return briefs.kpi_guidance(self.metadata)

@@ -7,6 +7,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dealerpulse import config
 from dealerpulse.config import SECTIONS
+from dealerpulse.functions.exprs import in_scope
 from dealerpulse.functions.frames import category_list
 from dealerpulse.functions.months import add_months, month_start
 from dealerpulse.operators import (
@@ -46,12 +48,14 @@ class KpiRun:
     Shared dealer-grain frames (attribute sets, latest attributes, the long
     decline figures) are persisted once and reused by every section that
     needs them; fact-scale scans stay separate because each reads its own
-    date range, which the scan prunes.
+    date range, which the scan prunes.  With ``share=False`` nothing is
+    persisted: for a single section, or for a part of many.
     """
 
     def __init__(self, tables: SalesTables, as_of: date = config.AS_OF,
-                 scope: Sequence[str] | None = config.SCOPE) -> None:
+                 scope: Sequence[str] | None = config.SCOPE, share: bool = True) -> None:
         self.t = tables
+        self.share = share
         self.categories = category_list(tables.categories)
         self.as_of = as_of
         self.scope = scope
@@ -63,7 +67,8 @@ class KpiRun:
     def _keep(self, name: str, build) -> DataFrame:
         with self._lock:
             if name not in self._shared:
-                self._shared[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
+                frame = build()
+                self._shared[name] = frame.persist(StorageLevel.MEMORY_AND_DISK) if self.share else frame
             return self._shared[name]
 
     def materialize_shared(self, workers: int = 4) -> None:
@@ -130,6 +135,19 @@ class KpiRun:
     def sections(self, names: Iterable[str] = SECTIONS) -> dict[str, DataFrame]:
         return {n: self.section(n) for n in names}
 
+    def dealer_codes(self) -> DataFrame:
+        """The dealers that have a profile: those found in any section.
+
+        A section of a scope holds dealers with an in-scope line, or with an in-scope row of the dealer master, which
+        ``sale_revenue_vs_target`` has all of; only the category mix covers every region.  Without a scope all sections
+        are asked.
+        """
+        run = KpiRun(self.t, self.as_of, self.scope, share=False)
+        if self.scope is None:
+            return reduce(DataFrame.union, [df.select("dealer_code") for df in run.sections().values()]).distinct()
+        keys = [self.t.lines.where(in_scope(F.col("region"), self.scope)), run.section("sale_revenue_vs_target"), run.section("category_mix_benchmark")]
+        return reduce(DataFrame.union, [df.select("dealer_code").distinct() for df in keys]).distinct()
+
     def release(self) -> None:
         for df in self._shared.values():
             df.unpersist()

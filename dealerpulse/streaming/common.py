@@ -34,12 +34,13 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
-def fold_latest(spark: SparkSession, root: str, keys: list[str], columns: list[str], order: str) -> DataFrame | None:
+def fold_latest(spark: SparkSession, root: str, keys: list[str], columns: list[str], order: str,
+                upto: int | None = None) -> DataFrame | None:
     """Per key the row with the greatest ``order`` over the compacted snapshot and the later batches.
 
     ``root`` holds ``batches/batch=<id>`` folders written by a stream and,
     optionally, ``compacted`` snapshots labelled with the last batch id they
-    cover.  None when nothing was written yet.
+    cover.  Batches after ``upto`` are left out.  None when nothing was written yet.
     """
     from pyspark.sql import functions as F
 
@@ -55,7 +56,8 @@ def fold_latest(spark: SparkSession, root: str, keys: list[str], columns: list[s
     if compacted is not None:
         parts.append(compacted.select(*wanted))
     if batches is not None:
-        parts.append(batches.filter(F.col("batch") > covered).select(*wanted))
+        later = F.col("batch") > covered
+        parts.append(batches.filter(later if upto is None else later & (F.col("batch") <= upto)).select(*wanted))
     if not parts:
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -65,8 +67,10 @@ def fold_latest(spark: SparkSession, root: str, keys: list[str], columns: list[s
 
 
 def compact(spark: SparkSession, root: str, keys: list[str], columns: list[str], order: str) -> str | None:
-    """Fold all finished batches into a new compacted snapshot labelled with the last batch id.
+    """Fold all finished batches into a new compacted snapshot labelled with the last of their ids.
 
+    A stream writes one batch at a time, so all but the last one found are finished; the last may still be written
+    and waits for the next compaction.  None when there is nothing to fold.
     Batch folders stay in place and readers skip the covered ones, so a
     compaction that runs beside the stream never drops a write.
     """
@@ -78,8 +82,10 @@ def compact(spark: SparkSession, root: str, keys: list[str], columns: list[str],
     batches = read_batches(spark, f"{base}/batches")
     if batches is None:
         return None
-    last = batches.agg(F.max("batch")).first()[0]
-    if last is None:
+    finished = [row[0] for row in batches.select("batch").distinct().orderBy(F.desc("batch")).limit(2).collect()][1:]
+    covered = versioned.current_label(spark, f"{base}/compacted") if versioned.read_current(spark, f"{base}/compacted") is not None else None
+    if not finished or (covered is not None and finished[0] <= int(covered)):
         return None
-    folded = fold_latest(spark, root, keys, columns, order).filter(F.col("batch") <= last)
+    last = finished[0]
+    folded = fold_latest(spark, root, keys, columns, order, last)
     return versioned.write_snapshot(folded, f"{base}/compacted", str(last))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dealerpulse import jobs
 from dealerpulse.functions.frames import row_numbers
 from dealerpulse.functions.months import add_months
-from dealerpulse.operators import balance, customers, decline, outcomes, outliers, scorecard, visits
+from dealerpulse.operators import balance, customers, decline, history, outcomes, outliers, reach, scorecard, visits
 
 
 def rows(df, *columns):
@@ -125,3 +125,39 @@ def test_scorecard_tells_null_regions_from_subtotals(spark):
     assert rows(found, "level", "country", "region", "dealers", "sales_actual", "sales_achievement_pct", "sales_yoy_pct") == sorted([
         ("region", "C1", "R1", 1, b.money(150), 150.0, 50.0), ("region", "C1", None, 1, b.money(50), None, None), ("region", None, None, 1, None, None, None),
         ("country", "C1", None, 2, b.money(200), 150.0, 50.0), ("country", None, None, 1, None, None, None), ("all", None, None, 3, b.money(200), 150.0, 50.0)], key=str)
+
+
+def test_every_dated_line_finds_one_period(spark, odd):
+    lines = jobs._t(spark, odd, "invoice_lines").where("invoice_date is not null").dropDuplicates(["line_id"])
+    periods = history.dealer_attribute_history(lines).cache()
+    assert periods.agg(F.sum("lines")).first()[0] == lines.count()
+    within = (F.col("invoice_date") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("invoice_date") <= F.col("valid_to")))
+    matches = lines.join(periods.select("dealer_code", "valid_from", "valid_to"), "dealer_code").where(within).groupBy("line_id").count()
+    assert (matches.where("count = 1").count(), matches.where("count > 1").count()) == (lines.count(), 0)
+    placed = history.attributes_at(lines.select("dealer_code", "invoice_date", "line_id"), periods)
+    assert placed.count() == lines.count() and placed.where("attrs is null").count() == 0
+
+
+def test_reach_is_close_to_exact_counts(spark):
+    rng = random.Random(2)
+    rows_ = [("A" if i % 9 else None, "hot" if i % 5 else f"D{i % 40}", add_months(date(2024, 1, 1), rng.randint(0, 33)), rng.choice([None, " ", *[f"k{rng.randint(0, 30_000)}"] * 20])) for i in range(60_000)]
+    rows_ = [r for r in rows_ if not (r[1] == "D0" and r[2] > date(2024, 3, 1))]  # silent from April 2024 on
+    lines = spark.createDataFrame(rows_ + rows_[:500], "country string, dealer_code string, invoice_date date, customer_code string")
+    summaries = reach.customer_summaries(lines).cache()
+    found = {(r["level"], r["country"], r["dealer_code"], r["month"]): r["approx_customers"] for r in reach.customer_reach(summaries).collect()}
+    customers_of: dict = {}
+    for country, dealer, month, customer in rows_:
+        if customer and customer.strip():
+            for group in (("dealer", None, dealer), ("country", country, None)):
+                customers_of.setdefault(group, {}).setdefault(month, set()).add(customer)
+    expected = {}
+    for group, months in customers_of.items():
+        for i in range(32):
+            month = add_months(date(2024, 1, 1), i)
+            if month >= min(months):
+                expected[*group, month] = len(set().union(*(months.get(add_months(month, -j), set()) for j in range(12))))
+    assert found.keys() == expected.keys() and expected["dealer", None, "D0", date(2026, 8, 1)] == 0
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in expected.items())
+    half_year = {r["dealer_code"]: r["approx_customers"] for r in reach.customers_between(summaries, date(2025, 1, 1), date(2025, 6, 30)).where("level = 'dealer'").collect()}
+    exact = len(set().union(*(customers_of["dealer", None, "hot"][add_months(date(2025, 1, 1), i)] for i in range(6))))
+    assert abs(half_year["hot"] - exact) <= 0.05 * exact

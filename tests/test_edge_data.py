@@ -98,7 +98,7 @@ def test_every_file_must_have_the_declared_schema(spark, sf0001):
 def test_validated_lines_are_written_once_in_few_files(spark, sf0001):
     path = f"{new_work_dir(spark, 'validated')}/lines"
     lines = tables.read_table(spark, sf0001, "invoice_lines").withColumn("dealer_code", F.when(F.col("line_id") % 50 == 0, "\t").otherwise(F.col("dealer_code")))
-    stored = quality.write_validated(quality.validate_lines(lines.repartition(40)), path, files_per_month=2)
+    stored = quality.write_validated(quality.validate_lines(lines.repartition(40)), path)
     n = lines.select("line_id").distinct().count()
     assert stored.count() == n == stored.select("line_id").distinct().count()
     assert stored.filter("dealer_code = '\t' and status = 'clean'").count() == 0

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dealerpulse.operators import rollups, visits
 from dealerpulse.operators.briefs import submitted_captures
 from dealerpulse.sources.tables import read_table
+from dealerpulse.streaming import common
 from dealerpulse.streaming import briefs as brief_stream
 from dealerpulse.streaming import invoices, visits as visit_stream
 from dealerpulse.streaming.common import run_to_end
@@ -87,3 +88,18 @@ def test_brief_invalidation_stream_matches_batch(spark, sf001):
              .filter("generated_at < received_at").groupBy("dealer_code")
              .agg(F.max("received_at").alias("last_submitted_at"), F.count(F.lit(1)).alias("captures")))
     assert sorted(got[1], key=str) == sorted(rows_of(batch)[1], key=str)
+
+
+def test_compaction_leaves_out_the_batch_that_may_still_be_written(spark):
+    root = tempfile.mkdtemp(prefix="compaction-")
+    write = lambda batch, rows: spark.createDataFrame(rows, "k string, v int").write.mode("overwrite").parquet(f"{root}/batches/batch={batch}")
+    now = lambda: {r["k"]: r["v"] for r in common.fold_latest(spark, root, ["k"], ["v"], "batch").collect()}
+    write(0, [("a", 1), ("b", 1)])
+    assert common.compact(spark, root, ["k"], ["v"], "batch") is None
+    write(1, [("a", 2)])  # half of the batch is there
+    assert common.compact(spark, root, ["k"], ["v"], "batch") is not None
+    write(1, [("a", 2), ("b", 2), ("c", 2)])
+    assert now() == {"a": 2, "b": 2, "c": 2}
+    assert common.compact(spark, root, ["k"], ["v"], "batch") is None  # nothing new is finished
+    write(2, [("c", 3)])
+    assert common.compact(spark, root, ["k"], ["v"], "batch") is not None and now() == {"a": 2, "b": 2, "c": 3}
