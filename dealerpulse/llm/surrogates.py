@@ -8,8 +8,8 @@ cannot be led back.  All of this is done by Spark's own functions.
 Names are found after titles and introductions ("my name is") and where a common given name stands before a
 surname; each of their words is then replaced wherever it recurs in the same text.  Not found are names that a text
 never gives in one of these ways (a lone first name or surname, or a rare given name without a title), names in
-lower case or in scripts without capitals, declined forms of a name other than with s, telephone numbers
-without separators, leading 0, + or a word for telephone, and postal addresses.
+lower case or in scripts without capitals, declined forms of a name other than with s, names after more than
+five titles or initials in a row, telephone numbers without separators, leading 0, + or a word for telephone, and postal addresses.
 """
 
 from __future__ import annotations

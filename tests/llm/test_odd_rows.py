@@ -14,9 +14,10 @@ pipeline = pytest.importorskip("corpus_pipeline")
 
 def test_surrogates_of_very_long_names_hosts_and_numbers(documents):
     long = ["Mr. A" + "b" * 5_000, "see me@" + "a." * 20_000 + "test", "Mrs. W" + "王" * 20_000, "Mr. " + "A. " * 9_000 + "Sun", "Dr. " * 9_000 + "Sun", "Mr. O" + "'N" * 9_000,
-            "0" + "1" * 50_000, "1-" * 30_000, "x" * 2_000_000 + " Mr. Sun", "A" * 30_000 + "@b.test", "10." * 20_000]
+            "0" + "1" * 50_000, "1-" * 30_000, "x" * 2_000_000 + " Mr. Sun", "A" * 30_000 + "@b.test", "10." * 20_000, "Dr. " * 5 + "Sun"]
     found = {r["doc_id"]: r["text"] for r in surrogates.replace_private(documents(list(enumerate(long))), "k").collect()}
-    assert len(found) == len(long) and all("Sun" not in text for i, text in found.items() if i != 3)  # 3: nobody has 9000 initials
+    assert len(found) == len(long) and all("Sun" not in text for i, text in found.items() if i not in (3, 4))
+    assert found[3].endswith("Sun") and found[4].endswith("Sun")  # the stated limit: five titles or initials in a row
     assert "bbb" not in found[0] and "王王" not in found[2] and found[9].endswith("@example.org")
 
 
