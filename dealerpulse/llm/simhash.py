@@ -52,7 +52,11 @@ def fingerprints(documents: DataFrame, shingle: int = 3, id_col: str = "doc_id",
 
 
 def near_fingerprints(nodes: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Links ``a`` > ``b`` between rows (node, fingerprint) of different fingerprints within ``max_bits``."""
+    """Links ``a`` > ``b`` between rows (node, fingerprint) of different fingerprints within ``max_bits``.
+
+    Both sides are shuffled: every node has dozens of adjacent cells, so a small table of nodes makes one that is too
+    large to broadcast, which Spark's estimate by file sizes does not show.
+    """
     parts = max(2, max_bits // 2 + 1)
     cells, near = [], []
     for part in range(parts):
@@ -65,7 +69,7 @@ def near_fingerprints(nodes: DataFrame, max_bits: int = 3) -> DataFrame:
     here = nodes.select(F.col("node").alias("x"), F.col("fingerprint").alias("fx"), F.inline(F.array(*cells)))
     there = nodes.select(F.col("node").alias("y"), F.col("fingerprint").alias("fy"), F.inline(F.array(*near)))
     close = (F.bit_count(F.col("fx").bitwiseXOR(F.col("fy"))) <= max_bits) & (~F.col("same") | (F.col("x") > F.col("y")))
-    found = here.join(there, ["part", "cell"]).where(close)
+    found = here.join(there.hint("merge"), ["part", "cell"]).where(close)
     return found.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
 
 

@@ -52,6 +52,13 @@ def test_near_copies_equal_brute_force(documents):
     assert prints[10 + 80] == 0 and len(set(group.values())) < 60
 
 
+def test_adjacent_cells_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("node")).write.parquet(f"{tmp_path}/nodes")
+    simhash.near_fingerprints(spark.read.parquet(f"{tmp_path}/nodes")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_edits_follow_the_next_document(documents):
     texts = {5: "the quick fox and the lazy dog", 2: "", 9: None, 7: "naïve über the Straße of gold", 30: "the quick fox and the lazy dog"}
     found = {row["doc_id"]: row for row in spotsigs.edit_fingerprints(documents(list(texts.items()))).collect()}
