@@ -161,7 +161,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     end = F.col("start") + F.col("size")
     spans = laid.where("size > 0").select("place", "source_no", "start", end.alias("end"), F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))
     edge = F.col("block") * block_words
-    taken = spans.join(slots, ["source_no", "block"]).select(
+    # Shuffled: a small table of documents has many spans, too many to broadcast, and their number is not known here.
+    taken = spans.hint("merge").join(slots, ["source_no", "block"]).select(
         "place", "shard", "slot", "pass", (F.greatest("start", edge) - F.col("start")).alias("first_word"), (F.least(F.col("end"), edge + F.col("take")) - F.col("start")).alias("last_word"))
     return laid.drop("source_no", "start"), taken.where("last_word > first_word")
 

@@ -159,3 +159,10 @@ def test_swapping_group_names_hardly_changes_a_toxicity_score(documents):
     assert fair.score("we saw many trees") < 0.5 < fair.score("we saw ZURK and kamp rain")
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(documents([(1, "zurk moskito murk durk rersk mosk dusk"), (2, None), (3, "")]), fair).collect()}
     assert scores[1] > scores[2] == scores[3]
+
+
+def test_spans_of_a_mix_are_not_broadcast(documents, capsys):
+    _, taken = mixing.mix_sources(documents([(i, "word " * 3000, "ab"[i % 2]) for i in range(20)]))
+    taken.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
