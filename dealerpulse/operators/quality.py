@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerpulse.functions.exprs import amount, money, trimmed
@@ -84,18 +84,22 @@ def late_line_restatement(lines: DataFrame, cutoff: datetime = CUTOFF, deduplica
 def approx_customer_counts(lines: DataFrame, rsd: float = 0.01, deduplicated: bool = False) -> DataFrame:
     """Per dealer and month: exact distinct lines and a HyperLogLog++ estimate of distinct customers.
 
-    The sketch is mergeable and hash-based, so the estimate does not depend on
-    row order or partitioning, and its state per group is fixed-size.
+    The estimate is hash-based, so it does not depend on row order or partitioning.  Its state takes 13 KB a group
+    however few customers there are, so a window computes one group after another over distinct customers: a task
+    never holds the states of all its groups.
     """
     base = unique_lines(
         lines.filter(F.col("invoice_date").isNotNull()).select("line_id", "dealer_code", "invoice_date", "customer_code"),
         deduplicated,
     )
-    return (
+    customers = (
         base.withColumn("invoice_month", F.trunc("invoice_date", "month"))
+        .groupBy("dealer_code", "invoice_month", "customer_code")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    estimate = F.approx_count_distinct("customer_code", rsd).over(Window.partitionBy("dealer_code", "invoice_month"))
+    return (
+        customers.withColumn("estimate", estimate)
         .groupBy("dealer_code", "invoice_month")
-        .agg(
-            F.count(F.lit(1)).alias("exact_lines"),
-            F.approx_count_distinct("customer_code", rsd).cast("double").alias("approx_customers"),
-        )
+        .agg(F.sum("lines").alias("exact_lines"), F.max("estimate").cast("double").alias("approx_customers"))
     )

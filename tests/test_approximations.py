@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,3 +49,15 @@ def test_approx_median_rank_within_one_percent(spark, folder):
         lo, hi = math.floor((n + 1) / 2), math.ceil((n + 1) / 2)
         slack = math.ceil(0.01 * n)
         assert any(lo - slack <= k <= hi + slack for k in ranks), (n, ranks, lo, hi)
+
+
+def test_customer_estimates_are_computed_one_group_at_a_time(spark, capsys):
+    rows = [(f"l{i}", d, date(2026, m, 3), c) for i, (d, m, c) in enumerate(
+        [("a", 1, "x"), ("a", 1, "y"), ("a", 1, "x"), ("a", 2, None), (None, 1, "x"), (None, 1, ""), ("b", 1, "x")])]
+    lines = spark.createDataFrame([*rows, rows[0]], "line_id string, dealer_code string, invoice_date date, customer_code string")
+    counts = quality.approx_customer_counts(lines)
+    found = {(r["dealer_code"], r["invoice_month"].month): (r["exact_lines"], r["approx_customers"]) for r in counts.collect()}
+    assert found == {("a", 1): (3, 2.0), ("a", 2): (1, 0.0), (None, 1): (2, 2.0), ("b", 1): (1, 1.0)}
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "Window [approx_count_distinct" in plan and "partial_approx_count_distinct" not in plan
