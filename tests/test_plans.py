@@ -14,7 +14,7 @@ from dealerpulse.config import SECTIONS
 from dealerpulse.plans import kpi_run
 from dealerpulse.plans.briefs import merge_replies
 from dealerpulse.sources import snapshots, versioned
-from dealerpulse.sources.tables import load_sales_tables
+from dealerpulse.sources.tables import SalesTables, load_sales_tables
 from oracle import rows_of
 
 AT = datetime(2026, 9, 1, 7, tzinfo=timezone.utc)
@@ -73,3 +73,15 @@ def test_reply_store_upsert(spark):
     assert [r["dealer_code"] for r in rejected.collect()] == ["BAD"]
     again, _ = merge_replies(merged, replies, AT)
     assert sorted(rows_of(again)[1], key=str) == sorted(rows_of(merged)[1], key=str)
+
+
+def test_shared_frames_are_read_by_few_tasks(spark):
+    tables = SalesTables(b.lines(spark, [{"dealer_code": f"D{i % 7}"} for i in range(30)]), b.monthly(spark, [{}]), b.master(spark, [{}]), b.categories(spark))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        run = kpi_run.KpiRun(tables, share=True)
+        assert run.attr_sets().rdd.getNumPartitions() < 10 and run.latest_attrs().rdd.getNumPartitions() < 10
+        assert run.attr_sets().count() == 7
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
